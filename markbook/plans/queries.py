@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.plans import dataset, reports
+from markbook.plans import dataset, reports, stewardship
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -39,4 +39,23 @@ QUERIES: dict[str, Query] = {
     "mastery_by_homeroom": reports.mastery_by_homeroom,
     "mastery_by_grade": reports.mastery_by_grade,
     "mastery_by_student_over_time": reports.mastery_by_student_over_time,
+    "quarantine_bad_results": stewardship.quarantine_bad_results,
+    "dedupe_results": stewardship.dedupe_results,
+    "nonconforming_codes_report": stewardship.nonconforming_codes_report,
+    "late_scored_assessments": stewardship.late_scored_assessments,
+    "stored_vs_recomputed_mastery": stewardship.stored_vs_recomputed_mastery,
+    "roster_duplicates": stewardship.roster_duplicates,
+    "standards_catalog": stewardship.standards_catalog,
+    "standard_captions": stewardship.standard_captions,
+    "school_subject_summary": stewardship.school_subject_summary,
+    "assessment_participation": stewardship.assessment_participation,
+    "unit_vs_weekly_growth": stewardship.unit_vs_weekly_growth,
+    "hardest_standards_top10": stewardship.hardest_standards_top10,
+    "score_band_distribution": stewardship.score_band_distribution,
+    "year_over_year_standard_mastery": stewardship.year_over_year_standard_mastery,
+    "students_needing_support": stewardship.students_needing_support,
+    "students_with_results": stewardship.students_with_results,
+    "approx_students_per_assessment": stewardship.approx_students_per_assessment,
+    "approx_score_quantiles": stewardship.approx_score_quantiles,
+    "approx_frequent_standards": stewardship.approx_frequent_standards,
 }

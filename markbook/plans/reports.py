@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.functions import band_order, is_mastered
-from markbook.operators import ordering, presentation, scores
+from markbook.operators import ordering, presentation, scores, summaries
 from markbook.operators.selection import report_rows, require_rows, week_number
 from markbook.plans.inputs import Tables
 
@@ -77,24 +77,15 @@ def grid_cells(spark: SparkSession, base_dir: str) -> DataFrame:
     return grid_cells_from(_rows(spark, base_dir))
 
 
-def _assessment_scores_with_week(rows: DataFrame) -> DataFrame:
-    # The week follows from the code, so grouping by it splits no group.
-    keys = ["schoolid", "student_number", "local_assessment_id", "assm_name", "week_number"]
-    return (rows.groupBy(*keys)
-            .agg(scores.strict_sum(F.col("points")).alias("points"),
-                 scores.strict_sum(F.col("points_possible")).alias("points_possible"))
-            .withColumn("percent_correct", scores.pct(F.col("points"), F.col("points_possible"))))
-
-
 def latest_assessment_per_student(spark: SparkSession, base_dir: str) -> DataFrame:
-    latest = ordering.latest_assessment(_assessment_scores_with_week(_rows(spark, base_dir)))
+    latest = summaries.latest_with_week(_rows(spark, base_dir))
     return latest.select("schoolid", "student_number", "local_assessment_id", "assm_name",
                          F.col("week_number").cast("int"), "percent_correct")
 
 
 def rank_students(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _rows(spark, base_dir)
-    return ordering.rank_students(ordering.latest_assessment(_assessment_scores_with_week(rows)))
+    return ordering.rank_students(summaries.latest_with_week(rows))
 
 
 def order_grid_assessments(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -108,7 +99,7 @@ def flag_most_recent_week(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_grid_students(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _rows(spark, base_dir)
-    ranks = ordering.rank_students(ordering.latest_assessment(_assessment_scores_with_week(rows)))
+    ranks = ordering.rank_students(summaries.latest_with_week(rows))
     return ordering.order_grid_students(rows, ranks)
 
 
