@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.plans import dataset, reports, stewardship
+from markbook.plans import dataset, masking, reports, stewardship
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -58,4 +58,11 @@ QUERIES: dict[str, Query] = {
     "approx_students_per_assessment": stewardship.approx_students_per_assessment,
     "approx_score_quantiles": stewardship.approx_score_quantiles,
     "approx_frequent_standards": stewardship.approx_frequent_standards,
+    "mask_dataset": masking.mask_dataset,
+    "masked_dataset_publish": masking.masked_dataset_publish,
+    "surrogate_student_keys": masking.surrogate_student_keys,
+    "alias_schools": masking.alias_schools,
+    "alias_homerooms": masking.alias_homerooms,
+    "alias_students": masking.alias_students,
+    "rebuild_masked_codes": masking.rebuild_masked_codes,
 }
