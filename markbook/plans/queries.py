@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.plans import dataset, masking, reports, stewardship
+from markbook.plans import dataset, grid, masking, reports, stewardship
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -36,6 +36,7 @@ QUERIES: dict[str, Query] = {
     "order_grid_students": reports.order_grid_students,
     "score_bands": reports.score_bands,
     "cohort_report": reports.cohort_report,
+    "student_grid": grid.student_grid,
     "mastery_by_homeroom": reports.mastery_by_homeroom,
     "mastery_by_grade": reports.mastery_by_grade,
     "mastery_by_student_over_time": reports.mastery_by_student_over_time,
