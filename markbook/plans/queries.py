@@ -10,6 +10,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from markbook.plans import dataset, grid, masking, reports, stewardship
+from markbook.streaming import cohort, ingest, quarantine
 
 Query = Callable[[SparkSession, str], DataFrame]
 
@@ -66,4 +67,7 @@ QUERIES: dict[str, Query] = {
     "alias_homerooms": masking.alias_homerooms,
     "alias_students": masking.alias_students,
     "rebuild_masked_codes": masking.rebuild_masked_codes,
+    "streaming_results_ingest": ingest.streaming_results_ingest,
+    "streaming_cohort_mastery": cohort.streaming_cohort_mastery,
+    "streaming_quarantine": quarantine.streaming_quarantine,
 }
