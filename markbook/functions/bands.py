@@ -27,13 +27,20 @@ def band_order(score: Column) -> Column:
     return out.cast("int")
 
 
+def _lookup(order: Column, values: tuple[str, ...]) -> Column:
+    # A CASE chain rather than an array lookup: a NULL order must give NULL.
+    out = F.when(order == 1, F.lit(values[0]))
+    for i, v in enumerate(values[1:], start=2):
+        out = out.when(order == i, F.lit(v))
+    return out
+
+
 def band_label(order: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(b) for b in BANDS]), order)
+    return _lookup(order, BANDS)
 
 
 def band_colour(order: Column) -> Column:
-    return F.coalesce(F.element_at(F.array(*[F.lit(c) for c in BAND_COLOURS]), order),
-                      F.lit(NO_BAND_COLOUR))
+    return F.coalesce(_lookup(order, BAND_COLOURS), F.lit(NO_BAND_COLOUR))
 
 
 def is_mastered(score: Column, threshold: float = MASTERY_THRESHOLD) -> Column:

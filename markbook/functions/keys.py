@@ -12,5 +12,7 @@ from markbook.functions.text import strip_space
 
 def whole_number(c: Column) -> Column:
     s = strip_space(c)
-    # try_cast leaves NULL for digit runs too long for a bigint.
-    return F.when(s.rlike("^[0-9]+$"), s.try_cast("long"))
+    # Only ASCII digits: removing them must leave nothing. try_cast leaves NULL
+    # for digit runs too long for a bigint.
+    digits_only = (F.length(s) > 0) & (F.length(F.translate(s, "0123456789", "")) == 0)
+    return F.when(digits_only, s.try_cast("long"))

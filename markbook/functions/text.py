@@ -7,19 +7,36 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# `trim` only strips the ASCII space; codes and keys arrive padded with tabs too.
-_EDGE_SPACE = r"(?U)^\s+|\s+$"
+# The Unicode White_Space characters (tab, line feed, vertical tab, form feed,
+# carriage return, space, next line, no-break space, ogham space mark, en quad
+# to hair space, line and paragraph separators, narrow no-break space, medium
+# mathematical space, ideographic space). `trim` alone strips only the space.
+WHITE_SPACE = ("\t\n\u000b\f\r \u0085\u00a0\u1680"
+               + "".join(chr(c) for c in range(0x2000, 0x200B))
+               + "\u2028\u2029\u202f\u205f\u3000")
+# Any white space but the plain space, and any run of white space (Java regex).
+_OTHER_SPACE = r"(?U)[\s&&[^ ]]"
 _SPACE_RUN = r"(?U)\s+"
 
 
 def strip_space(c: Column) -> Column:
-    """Remove leading and trailing Unicode white space (tabs and newlines included)."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    """Remove leading and trailing white space (tabs and newlines included)."""
+    return F.btrim(c, F.lit(WHITE_SPACE))
+
+
+def _needs_collapse(c: Column) -> Column:
+    # A single-character search and substring tests are far cheaper than a
+    # replacing regular expression over long text.
+    return (c.rlike(_OTHER_SPACE) | c.contains("  ") | c.startswith(" ") | c.endswith(" "))
 
 
 def collapse_space(c: Column) -> Column:
-    """Collapse every run of white space to one space and trim the ends."""
-    return strip_space(F.regexp_replace(c, _SPACE_RUN, " "))
+    """Collapse every run of white space to one space and trim the ends.
+
+    Text that is already clean (the usual case) skips the regular expression.
+    """
+    collapsed = F.btrim(F.regexp_replace(c, _SPACE_RUN, " "), F.lit(" "))
+    return F.when(_needs_collapse(c), collapsed).otherwise(c)
 
 
 def wrap_text(c: Column, width: int) -> Column:

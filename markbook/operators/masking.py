@@ -79,9 +79,10 @@ def alias_schools(active_roster: DataFrame, alias_pool: DataFrame, salt: str = D
     schools = number_by_hash(active_roster, "schoolid", f"{salt}:school-alias", "_n")
     prefixes = _numbered_pool(alias_pool.where(F.col("pool") == SCHOOL_PREFIX_POOL),
                               f"{salt}:prefix")
-    suffix = F.element_at(F.array(*[F.lit(s) for s in SCHOOL_SUFFIXES]),
-                          (F.pmod(salted_hash(f"{salt}:suffix", "schoolid"),
-                                  F.lit(len(SCHOOL_SUFFIXES))) + 1).cast("int"))
+    pick = F.pmod(salted_hash(f"{salt}:suffix", "schoolid"), F.lit(len(SCHOOL_SUFFIXES)))
+    suffix = F.when(pick == 0, F.lit(SCHOOL_SUFFIXES[0]))
+    for i, s in enumerate(SCHOOL_SUFFIXES[1:], start=1):
+        suffix = suffix.when(pick == i, F.lit(s))
     named = schools.join(F.broadcast(prefixes), "_n", "left").select(
         F.col("schoolid").cast("int"),
         F.concat(_pool_guard(F.col("alias"), "school prefix"), F.lit(" "), suffix)

@@ -1,0 +1,114 @@
+"""A results table that accepts upserts without rewriting untouched years.
+
+Layout: `<root>/academic_year=<Y>/version=<V>/`. Each year holds a sequence of
+full snapshots of that year; the highest version is current. A merge writes
+one new version for each year its batch touches (append mode, so Spark's
+committer publishes the files only when the job succeeds) and leaves every
+other year as it was. Readers prune to the current version of each year from
+the file listing alone, without scanning data.
+"""
+
+from __future__ import annotations
+
+import re
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from markbook.functions import strip_space, whole_number
+
+YEAR = "academic_year"
+VERSION = "version"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_PART = re.compile(rf"{YEAR}=([^/]+)/{VERSION}=(\d+)/")
+KEY = ("assessment_id", "_student_key", "custom_code")
+
+
+def student_key(c: Column) -> Column:
+    """The student part of the merge key: the whole-number key when the text
+    is one, else the trimmed text itself."""
+    return F.coalesce(whole_number(c).cast("string"), strip_space(c))
+
+
+def current_versions(spark: SparkSession, root: str) -> dict[int | None, int]:
+    """Highest version per academic year, read from the file listing."""
+    try:
+        files = spark.read.parquet(root).inputFiles()
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) \
+                or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return {}
+        raise
+    latest: dict[int | None, int] = {}
+    for path in files:
+        m = _PART.search(path)
+        if not m:
+            continue
+        raw = unquote(m.group(1))
+        year = None if raw == NULL_PARTITION else int(raw)
+        latest[year] = max(latest.get(year, 0), int(m.group(2)))
+    return latest
+
+
+def _version_filter(latest: dict[int | None, int]) -> Column:
+    conds = [((F.col(YEAR).isNull() if y is None else F.col(YEAR) == y)
+              & (F.col(VERSION) == v)) for y, v in latest.items()]
+    out = F.lit(False)
+    for c in conds:
+        out = out | c
+    return out
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame:
+    """The current snapshot of every year (partition-pruned)."""
+    latest = current_versions(spark, root)
+    df = spark.read.parquet(root)
+    df = df.withColumn(YEAR, F.col(YEAR).cast("int"))
+    return df.where(_version_filter(latest)).drop(VERSION)
+
+
+def write_initial(results: DataFrame, root: str) -> None:
+    """Replace the store with one first version of every year."""
+    (results.withColumn(VERSION, F.lit(1)).write.mode("overwrite")
+     .partitionBy(YEAR, VERSION).parquet(root))
+
+
+def _next_version(latest: dict[int | None, int]) -> Column:
+    """Per row: one more than its year's current version, or 1 for a new year."""
+    out = F.lit(1)
+    for year, version in latest.items():
+        match = F.col(YEAR).isNull() if year is None else F.col(YEAR) == year
+        out = F.when(match, F.lit(version + 1)).otherwise(out)
+    return out
+
+
+def merge(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """Upsert `batch` (loaded-result rows) into the store and return the new
+    current table.
+
+    Rows of the batch replace every stored row with the same assessment,
+    student and standard; repeated batch rows all stay. Only the years present
+    in the batch get a new version; a year's new snapshot is its current rows
+    minus the replaced keys, plus the batch rows.
+    """
+    latest = current_versions(spark, root)
+    batch = batch.withColumn(YEAR, F.col(YEAR).cast("int"))
+    # The distinct years of a batch: a handful of values.
+    touched = [r[YEAR] for r in batch.select(YEAR).distinct().collect()]
+    if not touched:
+        return read_current(spark, root)
+    keyed = batch.withColumn("_student_key", student_key(F.col("local_student_id")))
+    keys = keyed.select(*[F.col(k).alias(f"_m{i}") for i, k in enumerate(KEY)]).distinct()
+    years = [y for y in touched if y is not None]
+    in_touched = F.col(YEAR).isin(years) if years else F.lit(False)
+    if None in touched:
+        in_touched = in_touched | F.col(YEAR).isNull()
+    current = (read_current(spark, root).where(in_touched)
+               .withColumn("_student_key", student_key(F.col("local_student_id"))))
+    cond = [current[k].eqNullSafe(keys[f"_m{i}"]) for i, k in enumerate(KEY)]
+    kept = current.join(keys, cond, "left_anti")
+    merged = kept.unionByName(keyed).drop("_student_key")
+    (merged.withColumn(VERSION, _next_version(latest).cast("int")).write.mode("append")
+     .partitionBy(YEAR, VERSION).parquet(root))
+    return read_current(spark, root)
