@@ -102,7 +102,8 @@ class EmptySelectionError(ValueError):
 
 
 def require_rows(df: DataFrame, what: str = "selection") -> DataFrame:
-    """Fail when a DataFrame has no rows. Runs a job that stops at the first row."""
+    """Fail when a DataFrame has no rows. Runs a job that stops at the first row
+    when `df` has no shuffle; pass the un-shuffled form of a selection."""
     if df.isEmpty():
         raise EmptySelectionError(f"the {what} is empty")
     return df

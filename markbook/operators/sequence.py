@@ -3,47 +3,30 @@
 A window `row_number() OVER (PARTITION BY school ORDER BY ...)` sends every row
 of a school to one task, and an unpartitioned window sends the whole table to
 one task. Both break down when a group holds a large share of the data. The
-operators here number rows in two shuffles whose partitions stay balanced:
+operators here number rows with balanced partitions instead:
 
-* `number_rows`: range-partition on (group, order), number rows within each
-  partition, then add the counts of the same group in earlier partitions. A
-  group spans several partitions only at partition edges, so the offset table
-  has at most two rows per partition and is safe to broadcast.
+* `number_rows`: range-partition and sort on (group, order); every row gets
+  its position within its partition; the row counts of earlier partitions
+  (a table with one row per partition) turn that into a global position, and
+  subtracting the group's first position gives the number within the group.
 * `number_by_hash`: order by a salted hash of a key. Hash prefixes split the
   keys into equal buckets; bucket counts give each bucket's offset.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StructField, StructType
+
+from markbook.session import shared_dir
 
 _GROUP = "_seq_group"
 _PART = "_seq_part"
-_LOCAL = "_seq_local"
-
-
-def _local_numbers(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Number rows within runs of equal group keys of one sorted partition."""
-    from pyspark import TaskContext
-
-    part = TaskContext.get().partitionId()
-    last_group, last_count = None, 0
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        g = pdf[_GROUP]
-        run = (g != g.shift()).cumsum()
-        local = pdf.groupby(run, sort=False).cumcount() + 1
-        if g.iloc[0] == last_group:
-            local = local + (run == 1) * last_count
-        last_group = g.iloc[-1]
-        last_count = int(local.iloc[-1])
-        yield pdf.assign(**{_PART: part, _LOCAL: local.astype("int64")})
+_POS = "_seq_pos"
+# monotonically_increasing_id puts the partition index above bit 33.
+_PART_SHIFT = 33
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequence[str] = (),
@@ -58,24 +41,27 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], partition_by: Sequenc
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group = (F.to_json(F.struct(*[F.col(c) for c in partition_by])) if partition_by
              else F.lit(""))
-    keyed = df.withColumn(_GROUP, group)
     sort_keys = [F.col(_GROUP).asc(), *order_by]
-    ranged = keyed.repartitionByRange(n, *sort_keys).sortWithinPartitions(*sort_keys)
-    schema = StructType(keyed.schema.fields + [StructField(_PART, IntegerType(), False),
-                                               StructField(_LOCAL, LongType(), False)])
-    local = ranged.mapInPandas(_local_numbers, schema)
-    # Groups present in more than one partition need the counts of earlier partitions.
-    counts = local.groupBy(_PART, _GROUP).agg(F.max(_LOCAL).alias("_n"))
-    spanning = (counts.groupBy(_GROUP).agg(F.count(F.lit(1)).alias("_parts"))
-                .where(F.col("_parts") > 1).select(_GROUP))
-    w = Window.partitionBy(_GROUP).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (counts.join(spanning, _GROUP, "left_semi")
-               .withColumn("_offset", F.coalesce(F.sum("_n").over(w), F.lit(0)))
-               .select(_PART, _GROUP, "_offset"))
-    # At most two spanning groups per partition: a bounded broadcast.
-    numbered = local.join(F.broadcast(offsets), [_PART, _GROUP], "left")
-    value = F.col(_LOCAL) + F.coalesce(F.col("_offset"), F.lit(0)) + F.lit(start - 1)
-    return numbered.select(*df.columns, value.cast("long").alias(out))
+    ranged = (df.withColumn(_GROUP, group).repartitionByRange(n, *sort_keys)
+              .sortWithinPartitions(*sort_keys))
+    mid = F.monotonically_increasing_id()
+    local = ranged.select("*", F.shiftright(mid, _PART_SHIFT).alias(_PART),
+                          (mid.bitwiseAND(F.lit((1 << _PART_SHIFT) - 1))).alias(_POS))
+    # Both uses below must see one partitioning: a range partitioner planned
+    # twice may sample different bounds. A checkpoint pins one RDD (and saves
+    # it to the shared folder, so a lost executor does not change positions).
+    shared_dir(spark)
+    local = local.checkpoint(eager=False)
+    # One row per partition: a bounded table, numbered in one small task.
+    sizes = local.groupBy(_PART).agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(_PART, F.coalesce(F.sum("_size").over(before), F.lit(0))
+                           .alias("_offset"))
+    positioned = local.join(F.broadcast(offsets), _PART).withColumn(
+        _POS, F.col(_POS) + F.col("_offset"))
+    firsts = positioned.groupBy(_GROUP).agg(F.min(_POS).alias("_first"))
+    value = F.col(_POS) - F.col("_first") + F.lit(start)
+    return positioned.join(firsts, _GROUP).select(*df.columns, value.cast("long").alias(out))
 
 
 def salted_hash(salt: str, *cols: Column | str) -> Column:

@@ -110,11 +110,15 @@ def score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
         "band_order", "fill_color")
 
 
-def cohort_report_from(rows: DataFrame, require_nonempty: bool = True) -> DataFrame:
+def cohort_report_from(rows: DataFrame, probe: DataFrame | None = None) -> DataFrame:
     """The cohort report over prepared rows: one tile per school, assessment
-    and standard, with band, colour, label, caption and axis orders."""
-    if require_nonempty:
-        require_rows(rows, "cohort report selection")
+    and standard, with band, colour, label, caption and axis orders.
+
+    When `probe` (the same selection, cheap to test) is given, an empty
+    selection fails before the report is planned.
+    """
+    if probe is not None:
+        require_rows(probe, "cohort report selection")
     cohort = scores.mastery_rollup(scores.student_standard_scores(rows))
     cohort = presentation.with_bands(cohort, "pct_mastered")
     cohort = (cohort.withColumn("label", presentation.cohort_label())
@@ -129,7 +133,9 @@ def cohort_report_from(rows: DataFrame, require_nonempty: bool = True) -> DataFr
 
 def cohort_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every school: share of students mastering each standard on each assessment."""
-    return cohort_report_from(_rows(spark, base_dir))
+    t = Tables(spark, base_dir)
+    probe = report_rows(t.results_as_stored, t.assessments, t.roster)
+    return cohort_report_from(_rows(spark, base_dir), probe)
 
 
 def mastery_by_cohort(rows: DataFrame, cohort: str) -> DataFrame:

@@ -113,6 +113,32 @@ def read_table(spark: SparkSession, source: DataFrame | str, name: str,
     return conform(df, SCHEMAS[name], pass_through) if name in SCHEMAS else df
 
 
-def read_base(spark: SparkSession, base_dir: str, name: str, pass_through: bool = False) -> DataFrame:
-    """Read `<base_dir>/<name>.parquet` with its declared schema."""
-    return read_table(spark, table_path(base_dir, name), name, pass_through)
+# Tables whose rows carry the per-row work of the reports, with the columns
+# that spread them evenly (no single value of the combination is common).
+FACT_TABLES = {"assessment_results_by_standard": ("assessment_id", "local_student_id",
+                                                  "custom_code")}
+
+
+def widen(df: DataFrame, spread_by: tuple[str, ...]) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    A file written as one large row group is read by one task, which would do
+    all per-row work of a report alone. Large tables stored as many files or
+    row groups scan wide already and pass through unchanged. Hashing a
+    fine-grained key spreads rows evenly without the sort a round-robin
+    repartition needs to stay repeatable.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores, *spread_by)
+    return df
+
+
+def read_base(spark: SparkSession, base_dir: str, name: str, pass_through: bool = False,
+              spread: bool = True) -> DataFrame:
+    """Read `<base_dir>/<name>.parquet` with its declared schema; a narrow scan
+    of a fact table is spread over the cluster unless `spread` is off."""
+    df = read_table(spark, table_path(base_dir, name), name, pass_through)
+    if spread and name in FACT_TABLES:
+        return widen(df, FACT_TABLES[name])
+    return df
