@@ -86,7 +86,7 @@ def report_rows(results: DataFrame, assessments: DataFrame, roster: DataFrame,
     day = parse_date(F.col("administered_at"))
     dec = dec.select(
         "assessment_id", "local_assessment_id", "academic_year", "administered_at",
-        day.isNotNull().alias("is_dated"), *DECODED_COLUMNS,
+        day.alias("administered_date"), day.isNotNull().alias("is_dated"), *DECODED_COLUMNS,
         week_number(F.col("assm_week")).alias("week_number"),
     )
     ros = roster.select("student_number", "schoolid", "lastfirst", "grade_level", "home_room",

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.plans import dataset, grid, masking, reports, stewardship
+from markbook.plans import dataset, grid, masking, modelling, reports, stewardship
 from markbook.streaming import cohort, ingest, quarantine
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -70,4 +70,8 @@ QUERIES: dict[str, Query] = {
     "streaming_results_ingest": ingest.streaming_results_ingest,
     "streaming_cohort_mastery": cohort.streaming_cohort_mastery,
     "streaming_quarantine": quarantine.streaming_quarantine,
+    "rasch_standard_difficulty": modelling.rasch_standard_difficulty,
+    "student_profile_clusters": modelling.student_profile_clusters,
+    "predict_unit_mastery": modelling.predict_unit_mastery,
+    "standard_mastery_trend_forecast": modelling.standard_mastery_trend_forecast,
 }

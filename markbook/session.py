@@ -10,6 +10,7 @@ disk.
 from __future__ import annotations
 
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -70,7 +71,19 @@ def job_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/markbook/{job}"
 
 
-def cut_lineage(df):
-    """Materialise a DataFrame in the checkpoint folder, cutting its lineage."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+class Scratch:
+    """A folder of one run under the shared folder for intermediate tables.
+
+    Iterative jobs write each iteration's state here and read it back: that
+    cuts the lineage, survives lost executors, and gives the optimizer the real
+    size of the state instead of an estimate compounded over iterations.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.root = f"{job_dir(spark, job)}/run-{uuid.uuid4().hex[:12]}"
+
+    def store(self, df, name: str):
+        path = f"{self.root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
