@@ -99,8 +99,7 @@ def flag_most_recent_week(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_grid_students(spark: SparkSession, base_dir: str) -> DataFrame:
     rows = _rows(spark, base_dir)
-    ranks = ordering.rank_students(summaries.latest_with_week(rows))
-    return ordering.order_grid_students(rows, ranks)
+    return ordering.grid_student_order(rows, ordering.rank_scores(summaries.latest_with_week(rows)))
 
 
 def score_bands(spark: SparkSession, base_dir: str) -> DataFrame:

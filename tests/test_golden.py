@@ -105,7 +105,7 @@ def test_grid_table(spark):
     schools = spark.createDataFrame([(4, "Oak School", None)],
                                     "schoolid int, school_name string, city string")
     rows = report_rows(results, assessments, roster, PREDICATES)
-    g = grid.student_grid_from(rows, schools).collect()
+    g = grid.student_grid_from(rows, schools, roster).collect()
     assert len(g) == 22
     cells = [r for r in g if r.row_kind == "cell"]
     assert len(cells) == 8
