@@ -31,10 +31,14 @@ def _norm(v):
         if math.isnan(v):
             return None
         return round(v, 9)
+    if isinstance(v, pd.Timestamp):
+        return v.date() if v == v.normalize() else v.to_pydatetime()
     if hasattr(v, "item"):
         return _norm(v.item())
     if v is pd.NaT:
         return None
+    if isinstance(v, pd.Timestamp):
+        return v.date() if v == v.normalize() else v.to_pydatetime()
     return v
 
 
