@@ -40,6 +40,10 @@ def fit_rasch(responses: DataFrame, max_iter: int = 30, tol: float = 1e-2
 
     Returns (persons, items): measure, standard error, responses and
     successes per key. Difficulties are centred on zero.
+
+    Each iteration writes one table holding every estimate (students and
+    standards) and reads back one number, the largest step. The model only
+    identifies differences of measures, so the centring happens once, at the end.
     """
     spark = responses.sparkSession
     scratch = Scratch(spark, "rasch")
@@ -47,35 +51,48 @@ def fit_rasch(responses: DataFrame, max_iter: int = 30, tol: float = 1e-2
                          "responses")
     persons = resp.groupBy("student").agg(F.sum("x").alias("r"), F.count(F.lit(1)).alias("n"))
     items = resp.groupBy("item").agg(F.sum("x").alias("s"), F.count(F.lit(1)).alias("n"))
-    theta = persons.select("student", _clip(F.log((F.col("r") + 0.5) / (F.col("n") - F.col("r")
-                                                                        + 0.5)),
-                                            -MAX_LOGIT, MAX_LOGIT).alias("theta"))
-    theta = scratch.store(theta, "theta-start")
-    b = items.select("item", _clip(-F.log((F.col("s") + 0.5) / (F.col("n") - F.col("s") + 0.5)),
-                                   -MAX_LOGIT, MAX_LOGIT).alias("b"))
-    b = scratch.store(_centre(b), "b-start")
+
+    def logit(k, n):
+        return F.log((F.col(k) + 0.5) / (F.col("n") - F.col(k) + 0.5))
+
+    start = persons.select("student", F.lit(None).cast("string").alias("item"),
+                           _clip(logit("r", "n"), -MAX_LOGIT, MAX_LOGIT).alias("value"),
+                           F.lit(0.0).alias("change")).unionByName(
+        items.select(F.lit(None).cast("long").alias("student"), "item",
+                     _clip(-logit("s", "n"), -MAX_LOGIT, MAX_LOGIT).alias("value"),
+                     F.lit(0.0).alias("change")))
+    state = scratch.store(start, "state-start")
     for i in range(max_iter):
-        joined = resp.join(theta, "student").join(b, "item")
+        theta = state.where(F.col("student").isNotNull()).select(
+            "student", F.col("value").alias("theta"))
+        b = state.where(F.col("item").isNotNull()).select("item", F.col("value").alias("b"))
         p = 1.0 / (1.0 + F.exp(F.col("b") - F.col("theta")))
-        res = joined.select("student", "item", (F.col("x") - p).alias("res"),
-                            (p * (1.0 - p)).alias("info"))
-        dp = res.groupBy("student").agg(F.sum("res").alias("_res"), F.sum("info").alias("_info"))
-        di = res.groupBy("item").agg(F.sum("res").alias("_res"), F.sum("info").alias("_info"))
-        step_t = _clip(F.col("_res") / F.col("_info"), -MAX_STEP, MAX_STEP)
-        step_b = _clip(F.col("_res") / F.col("_info"), -MAX_STEP, MAX_STEP)
-        new_theta = scratch.store(theta.join(dp, "student").select(
-            "student", _clip(F.col("theta") + step_t, -MAX_LOGIT, MAX_LOGIT).alias("theta"),
-            F.abs(step_t).alias("_change")), f"theta-{i % 2}")
-        new_b = scratch.store(_centre(b.join(di, "item").select(
-            "item", _clip(F.col("b") - step_b, -MAX_LOGIT, MAX_LOGIT).alias("b"))), f"b-{i % 2}")
-        # One number per iteration reaches the driver: the largest ability step.
-        change = new_theta.agg(F.max("_change")).first()[0] or 0.0
-        theta, b = new_theta.drop("_change"), new_b
-        if change < tol:
+        res = resp.join(theta, "student").join(b, "item").select(
+            "student", "item", (F.col("x") - p).alias("res"), (p * (1.0 - p)).alias("info"))
+        step = _clip(F.col("_res") / F.col("_info"), -MAX_STEP, MAX_STEP)
+        new_t = (theta.join(res.groupBy("student").agg(F.sum("res").alias("_res"),
+                                                       F.sum("info").alias("_info")), "student")
+                 .select("student", F.lit(None).cast("string").alias("item"),
+                         _clip(F.col("theta") + step, -MAX_LOGIT, MAX_LOGIT).alias("value"),
+                         F.abs(step).alias("change")))
+        new_b = (b.join(res.groupBy("item").agg(F.sum("res").alias("_res"),
+                                                F.sum("info").alias("_info")), "item")
+                 .select(F.lit(None).cast("long").alias("student"), "item",
+                         _clip(F.col("b") - step, -MAX_LOGIT, MAX_LOGIT).alias("value"),
+                         F.abs(step).alias("change")))
+        state = scratch.store(new_t.unionByName(new_b), f"state-{i % 2}")
+        # One number per iteration reaches the driver: the largest step.
+        if (state.agg(F.max("change")).first()[0] or 0.0) < tol:
             break
-    joined = resp.join(theta, "student").join(b, "item")
+    # Centre the difficulties on zero; abilities shift with them.
+    shift = state.where(F.col("item").isNotNull()).agg(F.avg("value")).first()[0] or 0.0
+    theta = state.where(F.col("student").isNotNull()).select(
+        "student", (F.col("value") - F.lit(shift)).alias("theta"))
+    b = state.where(F.col("item").isNotNull()).select(
+        "item", (F.col("value") - F.lit(shift)).alias("b"))
     p = 1.0 / (1.0 + F.exp(F.col("b") - F.col("theta")))
-    info = joined.select("student", "item", (p * (1.0 - p)).alias("info"))
+    info = resp.join(theta, "student").join(b, "item").select(
+        "student", "item", (p * (1.0 - p)).alias("info"))
     se_p = info.groupBy("student").agg((1.0 / F.sqrt(F.sum("info"))).alias("std_error"))
     se_i = info.groupBy("item").agg((1.0 / F.sqrt(F.sum("info"))).alias("std_error"))
     out_p = (theta.join(se_p, "student").join(persons, "student")
@@ -87,12 +104,6 @@ def fit_rasch(responses: DataFrame, max_iter: int = 30, tol: float = 1e-2
     return out_p, out_i
 
 
-def _centre(b: DataFrame) -> DataFrame:
-    # Difficulties are identified only up to a shift; centre them on zero.
-    mean = b.agg(F.avg("b")).first()[0] or 0.0
-    return b.withColumn("b", F.col("b") - F.lit(mean))
-
-
 def kmeans_profiles(profiles: DataFrame, group: list[str], k: int = 4, max_iter: int = 10,
                     salt: str = "markbook") -> DataFrame:
     """Cluster students within each group by their per-standard values.
