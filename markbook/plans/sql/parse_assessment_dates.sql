@@ -1,10 +1 @@
-SELECT assessment_id, day AS administered_date, day IS NOT NULL AS is_dated,
-       CASE WHEN day IS NULL OR academic_year IS NULL THEN NULL
-            ELSE day BETWEEN make_date(academic_year - 1, 8, 1) AND make_date(academic_year, 7, 31) END AS in_year
-FROM (
-  SELECT assessment_id, academic_year,
-         CASE WHEN regexp_matches(s, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(s, '%Y-%m-%d')::DATE
-              WHEN regexp_matches(s, '^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$') THEN try_strptime(s, '%Y/%-m/%-d')::DATE
-              WHEN regexp_matches(s, '^[0-9]{8}$') THEN try_strptime(s, '%Y%m%d')::DATE END AS day
-  FROM (SELECT *, regexp_replace(administered_at, '^\s+|\s+$', '', 'g') AS s FROM assessments)
-)
+SELECT assessment_id, administered_date, is_dated, in_year FROM dated

@@ -1,4 +1,4 @@
--- Shared CTEs (DuckDB): decoded assessments and scored result rows matched to the roster.
+-- Shared CTEs (DuckDB): decoded and dated assessments, and scored result rows matched to the roster.
 decoded AS (
   SELECT assessment_id, academic_year, administered_at, description AS assessment_description,
          code AS local_assessment_id, assm_type, assm_type IS NOT NULL AS local_id_conforms,
@@ -22,6 +22,18 @@ decoded AS (
     )
   )
 ),
+dated AS (
+  SELECT assessment_id, academic_year, day AS administered_date, day IS NOT NULL AS is_dated,
+         CASE WHEN day IS NULL OR academic_year IS NULL THEN NULL
+              ELSE day BETWEEN make_date(academic_year - 1, 8, 1) AND make_date(academic_year, 7, 31) END AS in_year
+  FROM (
+    SELECT assessment_id, academic_year,
+           CASE WHEN regexp_matches(s, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN try_strptime(s, '%Y-%m-%d')::DATE
+                WHEN regexp_matches(s, '^[0-9]{4}/[0-9]{1,2}/[0-9]{1,2}$') THEN try_strptime(s, '%Y/%-m/%-d')::DATE
+                WHEN regexp_matches(s, '^[0-9]{8}$') THEN try_strptime(s, '%Y%m%d')::DATE END AS day
+    FROM (SELECT *, regexp_replace(administered_at, '^\s+|\s+$', '', 'g') AS s FROM assessments)
+  )
+),
 scored AS (
   SELECT assessment_id, custom_code,
          trim(regexp_replace(description, '\s+', ' ', 'g')) AS standard_description,
@@ -43,3 +55,35 @@ student_standard AS (
          CASE WHEN count(points_possible) = count(*) THEN sum(points_possible) END AS points_possible
   FROM report_rows GROUP BY ALL
 )
+,
+student_assessment AS (
+  SELECT schoolid, student_number, local_assessment_id, assm_name, week_number,
+         CASE WHEN count(points) = count(*) THEN sum(points) END AS points,
+         CASE WHEN count(points_possible) = count(*) THEN sum(points_possible) END AS points_possible
+  FROM report_rows GROUP BY ALL
+),
+latest_week AS (
+  SELECT schoolid, student_number, local_assessment_id, assm_name, week_number,
+         points / nullif(points_possible, 0) * 100 AS percent_correct
+  FROM student_assessment WHERE week_number IS NOT NULL
+  QUALIFY week_number = max(week_number) OVER (PARTITION BY schoolid, student_number)
+),
+student_ranks AS (
+  SELECT schoolid, student_number, rank_by,
+         row_number() OVER (PARTITION BY schoolid ORDER BY rank_by DESC NULLS LAST, student_number) AS stu_rank
+  FROM (
+    SELECT *, CASE WHEN wk < max(wk) OVER (PARTITION BY schoolid) THEN 120.0 ELSE best END AS rank_by
+    FROM (SELECT schoolid, student_number, max(week_number) AS wk, max(percent_correct) AS best
+          FROM latest_week GROUP BY ALL)
+  )
+),
+by_year AS (
+  SELECT *, points / nullif(points_possible, 0) * 100 >= 80 AS m
+  FROM (
+    SELECT schoolid, student_number, assm_name, assm_week, assm_type, custom_code, standard_description,
+           assm_subj, assm_grade, academic_year,
+           CASE WHEN count(points) = count(*) THEN sum(points) END AS points,
+           CASE WHEN count(points_possible) = count(*) THEN sum(points_possible) END AS points_possible
+    FROM report_rows WHERE assm_type IS NOT NULL GROUP BY ALL
+  )
+)
