@@ -23,12 +23,6 @@ class Tables:
     def results(self) -> DataFrame:
         return self.table("assessment_results_by_standard")
 
-    @property
-    def results_as_stored(self) -> DataFrame:
-        """The results scan without spreading: for probes that stop at the first row."""
-        return read_base(self.spark, self.base_dir, "assessment_results_by_standard",
-                         spread=False)
-
     @property
     def assessments(self) -> DataFrame:
         return self.table("assessments")

@@ -17,6 +17,7 @@ from markbook.functions import band_order, is_mastered
 from markbook.operators import ordering, presentation, scores, summaries
 from markbook.operators.selection import report_rows, require_rows, week_number
 from markbook.plans.inputs import Tables
+from markbook.session import Scratch
 
 
 def _rows(spark: SparkSession, base_dir: str, predicates: Iterable[Column | str] = ()
@@ -109,16 +110,19 @@ def score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
         "band_order", "fill_color")
 
 
-def cohort_report_from(rows: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+def cohort_report_from(rows: DataFrame, check_empty: bool = True) -> DataFrame:
     """The cohort report over prepared rows: one tile per school, assessment
     and standard, with band, colour, label, caption and axis orders.
 
-    When `probe` (the same selection, cheap to test) is given, an empty
-    selection fails before the report is planned.
+    The rollup (one row per school, assessment and standard) is written once
+    to the shared folder: both axis orders read it instead of recomputing the
+    aggregation, and an empty selection (no rollup rows) fails there, with
+    `check_empty`, without a separate pass over the results.
     """
-    if probe is not None:
-        require_rows(probe, "cohort report selection")
     cohort = scores.mastery_rollup(scores.student_standard_scores(rows))
+    cohort = Scratch(rows.sparkSession, "cohort_report").store(cohort, "rollup")
+    if check_empty:
+        require_rows(cohort, "cohort report selection")
     cohort = presentation.with_bands(cohort, "pct_mastered")
     cohort = (cohort.withColumn("label", presentation.cohort_label())
               .withColumn("caption", presentation.cohort_caption())
@@ -132,9 +136,7 @@ def cohort_report_from(rows: DataFrame, probe: DataFrame | None = None) -> DataF
 
 def cohort_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every school: share of students mastering each standard on each assessment."""
-    t = Tables(spark, base_dir)
-    probe = report_rows(t.results_as_stored, t.assessments, t.roster)
-    return cohort_report_from(_rows(spark, base_dir), probe)
+    return cohort_report_from(_rows(spark, base_dir))
 
 
 def mastery_by_cohort(rows: DataFrame, cohort: str) -> DataFrame:

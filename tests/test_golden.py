@@ -122,8 +122,15 @@ def test_grid_table(spark):
     assert {r.most_recent for r in cells if r.week_number == 99} == {True}
 
 
+def _schools(spark):
+    return spark.createDataFrame([(4, "Oak School", None)],
+                                 "schoolid int, school_name string, school_initials string")
+
+
 def test_empty_selection_fails(spark):
     results, assessments, roster = tables(spark)
     rows = report_rows(results, assessments, roster, ["schoolid = 99"])
     with pytest.raises(EmptySelectionError):
-        reports.cohort_report_from(rows, probe=rows)
+        reports.cohort_report_from(rows)
+    with pytest.raises(EmptySelectionError):
+        grid.student_grid_from(rows, _schools(spark), roster)
