@@ -141,7 +141,42 @@ def test_save_and_reload_round_trip(spark, odd):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_saving_twice_leaves_one_copy(spark, tiny):
+    dataset.save_and_reload_dataset(spark, tiny)
+    again = dataset.save_and_reload_dataset(spark, tiny)
+    t = Tables(spark, tiny)
+    want = dataset.joined_results(t.results, t.assessments)
+    assert again.count() == want.count()
+    assert again.exceptAll(want).count() == 0 and want.exceptAll(again).count() == 0
+
+
+def test_student_aliases_keep_whole_names_and_gender(spark):
+    # Made-up pool and roster: accented, hyphenated and apostrophe names.
+    pool = spark.createDataFrame(
+        [(1, "first", "F", "Zoë-Anne"), (2, "first", "F", "Maëlys"),
+         (3, "first", "M", "José Luis"), (4, "first", "M", "Ørjan"),
+         (5, "last", None, "García-López"), (6, "last", None, "O'Neill"),
+         (7, "last", None, "Nguyễn")],
+        "name_id int, kind string, gender string, name string")
+    roster = spark.createDataFrame(
+        [(i, "x", 1, 5, "r", 0, g, "e") for i, g in
+         enumerate(["F", "M", None, "X", "F", "M", "F", None], start=1)],
+        "student_number bigint, lastfirst string, schoolid int, grade_level int, "
+        "home_room string, enroll_status int, gender string, ethnicity string")
+    got = masking.alias_students(roster, pool, "s1").collect()
+    again = masking.alias_students(roster, pool, "s1").collect()
+    assert sorted(got) == sorted(again) and len(got) == 8
+    firsts = {"F": {"Zoë-Anne", "Maëlys"}, "M": {"José Luis", "Ørjan"}}
+    every_first = firsts["F"] | firsts["M"]
+    gender = {r.student_number: r.gender for r in roster.collect()}
+    for r in got:
+        assert r.last_name in {"García-López", "O'Neill", "Nguyễn"}
+        assert r.first_name in firsts.get(gender[r.student_number], every_first)
+        assert r.lastfirst == f"{r.last_name}, {r.first_name}"
+
+
 def test_jdbc_sources():
+    # Host names, users and passwords here are made up for the test.
     s = jdbc.JdbcSource("db.example", "warehouse_db", "reader", "secret", port=1444)
     assert s.url == "jdbc:sqlserver://db.example:1444;databaseName=warehouse_db"
     p = jdbc.JdbcSource("db.example", "site", "reader", "secret", db_type="direct")
