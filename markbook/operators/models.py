@@ -28,6 +28,10 @@ from markbook.session import Scratch
 # mastery have no finite maximum-likelihood estimate.
 MAX_LOGIT = 6.0
 MAX_STEP = 1.0
+# Students and standards are stepped together, and both steps answer the same
+# residuals: full Newton steps overshoot by about two and oscillate, half steps
+# converge.
+STEP_DAMPING = 0.5
 
 
 def _clip(c, lo: float, hi: float):
@@ -42,8 +46,8 @@ def fit_rasch(responses: DataFrame, max_iter: int = 30, tol: float = 1e-2
     successes per key. Difficulties are centred on zero.
 
     Each iteration writes one table holding every estimate (students and
-    standards) and reads back one number, the largest step. The model only
-    identifies differences of measures, so the centring happens once, at the end.
+    standards) and reads back three numbers: the mean difficulty, which centres
+    the next iteration, and the smallest and largest moves.
     """
     spark = responses.sparkSession
     scratch = Scratch(spark, "rasch")
@@ -62,34 +66,47 @@ def fit_rasch(responses: DataFrame, max_iter: int = 30, tol: float = 1e-2
                      _clip(-logit("s", "n"), -MAX_LOGIT, MAX_LOGIT).alias("value"),
                      F.lit(0.0).alias("change")))
     state = scratch.store(start, "state-start")
+    # The model identifies differences of measures only, and simultaneous steps
+    # drift the common location. Every iteration therefore works on measures
+    # centred on the mean difficulty; the mean comes back with the convergence
+    # numbers, so centring costs no extra job.
+    shift = state.where(F.col("item").isNotNull()).agg(F.avg("value")).first()[0] or 0.0
+
+    def centred(kind: str, out: str) -> DataFrame:
+        return state.where(F.col(kind).isNotNull()).select(
+            kind, (F.col("value") - F.lit(shift)).alias(out))
+
     for i in range(max_iter):
-        theta = state.where(F.col("student").isNotNull()).select(
-            "student", F.col("value").alias("theta"))
-        b = state.where(F.col("item").isNotNull()).select("item", F.col("value").alias("b"))
+        theta = centred("student", "theta")
+        b = centred("item", "b")
         p = 1.0 / (1.0 + F.exp(F.col("b") - F.col("theta")))
         res = resp.join(theta, "student").join(b, "item").select(
             "student", "item", (F.col("x") - p).alias("res"), (p * (1.0 - p)).alias("info"))
-        step = _clip(F.col("_res") / F.col("_info"), -MAX_STEP, MAX_STEP)
+        step = _clip(F.lit(STEP_DAMPING) * F.col("_res") / F.col("_info"), -MAX_STEP, MAX_STEP)
         new_t = (theta.join(res.groupBy("student").agg(F.sum("res").alias("_res"),
                                                        F.sum("info").alias("_info")), "student")
                  .select("student", F.lit(None).cast("string").alias("item"),
                          _clip(F.col("theta") + step, -MAX_LOGIT, MAX_LOGIT).alias("value"),
-                         F.abs(step).alias("change")))
+                         F.col("theta").alias("_old"))
+                 .withColumn("change", F.col("value") - F.col("_old")).drop("_old"))
         new_b = (b.join(res.groupBy("item").agg(F.sum("res").alias("_res"),
                                                 F.sum("info").alias("_info")), "item")
                  .select(F.lit(None).cast("long").alias("student"), "item",
                          _clip(F.col("b") - step, -MAX_LOGIT, MAX_LOGIT).alias("value"),
-                         F.abs(step).alias("change")))
+                         F.col("b").alias("_old"))
+                 .withColumn("change", F.col("value") - F.col("_old")).drop("_old"))
         state = scratch.store(new_t.unionByName(new_b), f"state-{i % 2}")
-        # One number per iteration reaches the driver: the largest step.
-        if (state.agg(F.max("change")).first()[0] or 0.0) < tol:
+        # Three numbers per iteration reach the driver: the new mean difficulty and
+        # the extreme moves. Net of the common shift, the largest move is
+        # max(highest - shift, shift - lowest); a student or standard with all or
+        # no mastery rests at the bound and stops moving.
+        mean_b, hi, lo = state.agg(F.avg(F.when(F.col("item").isNotNull(), F.col("value"))),
+                                   F.max("change"), F.min("change")).first()
+        shift = mean_b or 0.0
+        if hi is None or max(hi - shift, shift - lo) < tol:
             break
-    # Centre the difficulties on zero; abilities shift with them.
-    shift = state.where(F.col("item").isNotNull()).agg(F.avg("value")).first()[0] or 0.0
-    theta = state.where(F.col("student").isNotNull()).select(
-        "student", (F.col("value") - F.lit(shift)).alias("theta"))
-    b = state.where(F.col("item").isNotNull()).select(
-        "item", (F.col("value") - F.lit(shift)).alias("b"))
+    theta = centred("student", "theta")
+    b = centred("item", "b")
     p = 1.0 / (1.0 + F.exp(F.col("b") - F.col("theta")))
     info = resp.join(theta, "student").join(b, "item").select(
         "student", "item", (p * (1.0 - p)).alias("info"))

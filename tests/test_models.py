@@ -37,6 +37,29 @@ def test_rasch_orders_standards_by_difficulty(spark):
                 assert p[a] > p[b]
 
 
+def test_rasch_solves_the_likelihood_equations(spark):
+    # At the fitted measures, every student and standard short of all-or-nothing
+    # mastery expects exactly the score it observed.
+    df, rows = _responses(spark)
+    persons, items = models.fit_rasch(df, max_iter=40, tol=1e-3)
+    theta = {r.student: r.measure for r in persons.collect()}
+    b = {r.item: r.measure for r in items.collect()}
+
+    def p(s, i):
+        return 1.0 / (1.0 + math.exp(b[i] - theta[s]))
+
+    for s in theta:
+        mine = [(i, x) for st, i, x in rows if st == s]
+        raw = sum(x for _, x in mine)
+        if 0 < raw < len(mine):
+            assert abs(sum(p(s, i) for i, _ in mine) - raw) < 0.05
+    for i in b:
+        mine = [(st, x) for st, it, x in rows if it == i]
+        raw = sum(x for _, x in mine)
+        if 0 < raw < len(mine):
+            assert abs(sum(p(st, i) for st, _ in mine) - raw) < 0.05
+
+
 def test_kmeans_separates_two_groups(spark):
     # Made-up profiles: one half masters the first four standards, the other the last four.
     rows = [("5", "math", s, f"S{j}", 1.0 if (j < 4) == (s < 30) else 0.0)
