@@ -121,7 +121,7 @@ def fit_rasch(responses: DataFrame, max_iter: int = 30, tol: float = 1e-2
     return out_p, out_i
 
 
-def kmeans_profiles(profiles: DataFrame, group: list[str], k: int = 4, max_iter: int = 10,
+def kmeans_profiles(profiles: DataFrame, group: list[str], k: int = 4, max_iter: int = 20,
                     salt: str = "markbook") -> DataFrame:
     """Cluster students within each group by their per-standard values.
 
