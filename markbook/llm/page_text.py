@@ -153,7 +153,8 @@ class Labeller:
     def __init__(self, seed: int = 11):
         rng = np.random.default_rng(seed)
         draw = lambda scale, *shape: rng.normal(0, scale, shape).astype(np.float32)
-        self.w = {"names": draw(0.3, BUCKETS, WIDTH), "words": np.zeros((BUCKETS, WIDTH), np.float32),
+        self.w = {"names": np.zeros((BUCKETS, WIDTH), np.float32),  # unknown names say nothing
+                  "words": np.zeros((BUCKETS, WIDTH), np.float32),
                   "judge": draw(0.3, 2 * UNITS), "bias": np.zeros(1, np.float32)}
         for way in "fb":
             self.w |= {f"in_{way}": draw(0.2, 2 * WIDTH + 1, 4 * UNITS),
@@ -238,7 +239,7 @@ def laid_out(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(inside, (np.cumsum(size) - size)[:, None] + place, 0), inside
 
 
-def train(pages: list[str], steps: int = 200, batch: int = 32, rate: float = 0.01, seed: int = 2) -> Labeller:
+def train(pages: list[str], steps: int = 200, batch: int = 32, rate: float = 0.03, seed: int = 2) -> Labeller:
     """Fit a labeller to pages whose markup tells main text from the rest."""
     net, rng = Labeller(), np.random.default_rng(seed)
     parsed = [p for p in map(text_blocks, pages) if p]
