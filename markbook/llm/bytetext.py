@@ -14,6 +14,8 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 4 << 20
+# Pieces hashed at a time, which bounds the memory for them.
+STRIP = 1 << 17
 
 SPACE = np.zeros(256, bool)
 SPACE[[32, 9, 10, 11, 12, 13]] = True
@@ -96,6 +98,13 @@ def spans(block: Block, separator: np.ndarray, lower: bool = False) -> Spans:
 def hash_spans(data: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each data[start:start + length], read eight bytes at a time."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    out = np.empty(len(start), np.uint64)
+    for i in range(0, len(start), STRIP):
+        out[i:i + STRIP] = _hash_strip(padded, start[i:i + STRIP], length[i:i + STRIP])
+    return out
+
+
+def _hash_strip(padded: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.ndarray:
     eight = np.arange(8)
     out = mix(length.astype(np.uint64) + _ODD)
     todo, done = np.arange(len(start)), 0

@@ -25,6 +25,8 @@ UNITS, WIDTH = 12, 16
 BUCKETS = 1 << 14
 PIECE = 4
 BATCH = 1024
+# Distinct words whose vectors are put together at a time.
+STRIP = 1 << 14
 THRESHOLD = 0.7
 
 # At most so many documents are learned from, none longer than so many characters.
@@ -124,8 +126,13 @@ class Network:
         size = np.diff(np.append(words.first, len(words.pieces)))
         if not len(size):
             return np.zeros((0, WIDTH), np.float32), size
-        total = np.add.reduceat(self.w["piece"][words.pieces], words.first, axis=0)
-        return self.w["word"][words.bucket] + total / size[:, None].astype(np.float32), size
+        found = self.w["word"][words.bucket]
+        for i in range(0, len(size), STRIP):
+            first = words.first[i:i + STRIP]
+            own = self.w["piece"][words.pieces[first[0]:first[-1] + size[i:i + STRIP][-1]]]
+            found[i:i + STRIP] += (np.add.reduceat(own, first - first[0], axis=0)
+                                   / size[i:i + STRIP, None].astype(np.float32))
+        return found, size
 
     def run(self, inputs: dict[str, np.ndarray], at: np.ndarray, inside: np.ndarray, keep: bool = False):
         """Logit of each window. `at` (window, word) indexes `inputs`; `inside` masks the padding."""
