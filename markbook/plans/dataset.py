@@ -18,7 +18,7 @@ from markbook.operators.selection import (DECODED_COLUMNS, assessment_dates, dec
 from markbook.plans.inputs import Tables
 from markbook.session import job_dir
 from markbook.sources import store
-from markbook.sources.tables import lowercase_columns, read_table, require_columns
+from markbook.sources.tables import lowercase_columns, read_table, require_columns, table_path
 
 LOADED_COLUMNS = (
     "assessment_id", "local_student_id", "custom_code", "standard_description", "points",
@@ -78,18 +78,17 @@ def load_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load the folder's tables into the stored dataset and return its results."""
     t = Tables(spark, base_dir)
     ds = load_dataset_from(spark, t.results, t.assessments, t.roster,
-                           job_dir(spark, "load_dataset"))
+                           job_dir(spark, "load_dataset", base_dir))
     return ds.results.select(*LOADED_COLUMNS)
 
 
 def save_and_reload_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Store the loaded tables twice (the second run overwrites) and read back."""
+    """Store the loaded tables, replacing an earlier run's, and read them back."""
     t = Tables(spark, base_dir)
-    out = job_dir(spark, "save_and_reload_dataset")
+    out = job_dir(spark, "save_and_reload_dataset", base_dir)
     results = joined_results(t.results, t.assessments)
     roster = load_roster(spark, t.roster)
     store.save_dataset(results, roster, out)
-    store.save_dataset(results, roster, out)
     return store.read_dataset(spark, out).results.select(*LOADED_COLUMNS)
 
 
@@ -99,7 +98,8 @@ def decode_assessment_codes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_roster_query(spark: SparkSession, base_dir: str) -> DataFrame:
-    return load_roster(spark, Tables(spark, base_dir).roster)
+    return load_roster(spark, read_table(spark, table_path(base_dir, "roster"), "roster",
+                                         pass_through=True))
 
 
 def parse_assessment_dates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -117,7 +117,10 @@ def select_active_year_from(results: DataFrame, assessments: DataFrame, roster:
 
 
 def select_active_year(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The active year's results; the enrolled roster is stored in the job's folder."""
     t = Tables(spark, base_dir)
     ds = select_active_year_from(t.results, t.assessments, t.roster)
+    ds.roster.write.mode("overwrite").parquet(
+        f"{job_dir(spark, 'select_active_year', base_dir)}/{store.ROSTER_DIR}")
     return ds.results.select("assessment_id", "local_student_id", "custom_code", "points",
                              "points_possible", "academic_year")

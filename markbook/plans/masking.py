@@ -79,7 +79,7 @@ def masked_dataset_publish(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the masked roster and results (allow-listed columns only),
     overwriting, and return the published roster as read back."""
     ds = _mask_folder(spark, base_dir)
-    out = job_dir(spark, "masked_dataset")
+    out = job_dir(spark, "masked_dataset", base_dir)
     ds.results.write.mode("overwrite").partitionBy("academic_year").parquet(f"{out}/results")
     ds.roster.write.mode("overwrite").parquet(f"{out}/roster")
     return spark.read.parquet(f"{out}/roster").select(*MASKED_ROSTER_COLUMNS)

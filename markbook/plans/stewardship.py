@@ -35,7 +35,7 @@ def quarantine_bad_results(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every result row with its first failing check; usable rows and tagged
     rows land in separate tables, and the rows are read back from them."""
     t = Tables(spark, base_dir)
-    out = job_dir(spark, "quarantine_bad_results")
+    out = job_dir(spark, "quarantine_bad_results", base_dir)
     quarantine_tables(quality.tag_results(t.results, t.assessments, t.roster), out)
     clean = spark.read.parquet(f"{out}/clean").withColumn("reason", F.lit(None).cast("string"))
     return clean.unionByName(spark.read.parquet(f"{out}/quarantine")).select(

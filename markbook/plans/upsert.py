@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from markbook.plans.dataset import joined_results
+from markbook.session import job_dir
 from markbook.sources import versioned
-from markbook.sources.tables import read_table
+from markbook.sources.tables import read_base, read_table, table_path
 
 
 def initialise_store(spark: SparkSession, root: str, results: DataFrame, assessments: DataFrame
@@ -25,3 +27,23 @@ def merge_results(spark: SparkSession, root: str, batch: DataFrame, assessments:
     res = read_table(spark, batch, "assessment_results_by_standard")
     asm = read_table(spark, assessments, "assessments")
     return versioned.merge(spark, root, joined_results(res, asm))
+
+
+def latest_corrections(corrections: DataFrame) -> DataFrame:
+    """The last correction of each student, assessment and standard; corrections
+    without a readable student all stay."""
+    student = versioned.student_key(F.col("local_student_id"))
+    whose = F.coalesce(student.cast("string"), F.concat(F.lit("row "), F.col("correction_id")))
+    last = Window.partitionBy("assessment_id", "custom_code", whose).orderBy(F.desc("correction_id"))
+    return (corrections.withColumn("_newer", F.row_number().over(last)).where("_newer = 1")
+            .drop("_newer", "correction_id"))
+
+
+def merge_results_upsert(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the results, merge the batch of corrections into them, return the table."""
+    root = job_dir(spark, "merge_results_upsert", base_dir)
+    assessments = read_base(spark, base_dir, "assessments")
+    initialise_store(spark, root, read_base(spark, base_dir, "assessment_results_by_standard"),
+                     assessments)
+    corrections = spark.read.parquet(table_path(base_dir, "results_corrections"))
+    return merge_results(spark, root, latest_corrections(corrections), assessments)

@@ -9,6 +9,7 @@ disk.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -66,9 +67,11 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
-def job_dir(spark: SparkSession, job: str) -> str:
-    """A fixed folder per job, so a rerun overwrites the earlier output."""
-    return f"{shared_dir(spark)}/markbook/{job}"
+def job_dir(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """A fixed folder per job and source folder, so a rerun overwrites the earlier
+    output and results from other sources stay as they are."""
+    root = f"{shared_dir(spark)}/markbook/{job}"
+    return root if source is None else f"{root}/{hashlib.sha1(source.encode()).hexdigest()[:12]}"
 
 
 class Scratch:

@@ -67,11 +67,15 @@ def read_jdbc_table(spark: SparkSession, source: JdbcSource, table: str,
                     split_column: str | None = None, num_partitions: int = 64,
                     fetch_size: int = 10000) -> DataFrame:
     """One table, read in parallel ranges of `split_column` when given."""
-    reader = spark.read.format("jdbc").options(**source.options()).option("fetchsize",
-                                                                          str(fetch_size))
+    def new_reader():
+        # A reader keeps its options, and `query` may not meet `dbtable`.
+        return (spark.read.format("jdbc").options(**source.options())
+                .option("fetchsize", str(fetch_size)))
+
+    reader = new_reader()
     if split_column:
-        bounds = (reader.option("query", f"SELECT MIN({split_column}) AS lo, "
-                                         f"MAX({split_column}) AS hi FROM {table}")
+        bounds = (new_reader().option("query", f"SELECT MIN({split_column}) AS lo, "
+                                               f"MAX({split_column}) AS hi FROM {table}")
                   .load().first())
         if bounds is not None and bounds["lo"] is not None:
             reader = reader.options(**partition_options(split_column, int(bounds["lo"]),

@@ -26,9 +26,10 @@ KEY = ("assessment_id", "_student_key", "custom_code")
 
 
 def student_key(c: Column) -> Column:
-    """The student part of the merge key: the whole-number key when the text
-    is one, else the trimmed text itself."""
-    return F.coalesce(whole_number(c).cast("string"), strip_space(c))
+    """The student part of the merge key, also where an export wrote `123` as
+    `123.0`. NULL for text that names no student: such rows match nothing, so a
+    merge never takes one unidentified student for another."""
+    return whole_number(F.regexp_replace(strip_space(c), r"\.0+$", ""))
 
 
 def current_versions(spark: SparkSession, root: str) -> dict[int | None, int]:
@@ -88,7 +89,8 @@ def merge(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
     current table.
 
     Rows of the batch replace every stored row with the same assessment,
-    student and standard; repeated batch rows all stay. Only the years present
+    student and standard; repeated batch rows all stay, and rows without a readable
+    student are added and never replaced. Only the years present
     in the batch get a new version; a year's new snapshot is its current rows
     minus the replaced keys, plus the batch rows.
     """
@@ -106,7 +108,7 @@ def merge(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
         in_touched = in_touched | F.col(YEAR).isNull()
     current = (read_current(spark, root).where(in_touched)
                .withColumn("_student_key", student_key(F.col("local_student_id"))))
-    cond = [current[k].eqNullSafe(keys[f"_m{i}"]) for i, k in enumerate(KEY)]
+    cond = [(current[k] == keys[f"_m{i}"]) for i, k in enumerate(KEY)]
     kept = current.join(keys, cond, "left_anti")
     merged = kept.unionByName(keyed).drop("_student_key")
     (merged.withColumn(VERSION, _next_version(latest).cast("int")).write.mode("append")

@@ -23,11 +23,15 @@ BATCH = "batch"
 def results_stream(spark: SparkSession, landing_dir: str,
                    file_glob: str = "assessment_results_by_standard*.parquet",
                    max_files_per_trigger: int = 1) -> DataFrame:
-    """Result files of a landing folder as a stream, with the declared schema."""
+    """Result tables of a landing folder as a stream, with the declared schema.
+
+    A table is a file or a folder of part files. Fails when there is none.
+    """
+    source = f"{landing_dir.rstrip('/')}/{file_glob}"
+    spark.read.schema(RESULTS).parquet(source)  # raises where no path matches
     return (spark.readStream.schema(RESULTS)
-            .option("pathGlobFilter", file_glob)
             .option("maxFilesPerTrigger", str(max_files_per_trigger))
-            .parquet(landing_dir))
+            .parquet(source))
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
