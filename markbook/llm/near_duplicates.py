@@ -5,7 +5,9 @@ similarity of 0.75 or more. One-permutation MinHash with densified bins gives ea
 distinct set a signature, runs of four bins name its buckets, and in each bucket one
 member becomes the centre of a star of candidate pairs, so pairs grow with the
 members and not with their square. The centre is the member that meets most others
-over all its buckets, which is how the original of many copies stands out. Every
+over all its buckets, which is how the original of many copies stands out. Members of a
+bucket that the stars leave in different groups are then compared with each other by
+short marks of their signatures, and those that look alike become candidates too. Every
 candidate pair is confirmed on the whole texts.
 """
 
@@ -26,6 +28,9 @@ from markbook.sources.tables import table_path
 SHINGLE = 5
 BINS = 128
 BAND = 4
+# Bins in which the marks of two sets must agree. At a similarity of 0.75, 96 are expected
+# and fewer than these have a chance below one in ten million.
+ALIKE = 68
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -93,35 +98,42 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in blocks(batch.column(2)):
             sets = shingle_sets(block)
             keys = np.array([mix(s + _ODD).sum(dtype=np.uint64) for s in sets], np.uint64)
-            own = [bands(signature(s)).view(np.int64) if len(s) else None for s in sets]
+            mins = [signature(s) if len(s) else None for s in sets]
+            own = [None if m is None else bands(m).view(np.int64) for m in mins]
+            marks = [None if m is None else m.astype(np.uint8).tobytes() for m in mins]
             part = [batch.column(i).slice(block.first, block.rows) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(
                 [*part, pa.array([len(s) for s in sets], pa.int64()),
-                 pa.array(keys.view(np.int64)), pa.array(own, pa.list_(pa.int64()))],
-                ["doc_id", "text_key", "n_shingles", "set_id", "buckets"])
+                 pa.array(keys.view(np.int64)), pa.array(own, pa.list_(pa.int64())),
+                 pa.array(marks, pa.binary())],
+                ["doc_id", "text_key", "n_shingles", "set_id", "buckets", "marks"])
 
 
 def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the pairs whose whole shingle sets are similar enough."""
     for batch in batches:
-        texts = batch.column(2).dictionary_encode()  # a centre's text comes with each of its pairs
-        centres = [s for block in blocks(texts.dictionary) for s in shingle_sets(block)]
-        keep, row = [], 0
-        for block in blocks(batch.column(3)):
-            for own in shingle_sets(block):
-                other = centres[texts.indices[row].as_py()]
-                both = len(np.intersect1d(own, other, assume_unique=True))
-                keep.append(100 * both >= 75 * (len(own) + len(other) - both))
-                row += 1
+        sides = []
+        for column in (2, 3):  # a text comes with each of its pairs
+            texts = batch.column(column).dictionary_encode()
+            sets = [s for block in blocks(texts.dictionary) for s in shingle_sets(block)]
+            sides.append([sets[i] for i in texts.indices.to_pylist()])
+        keep = []
+        for own, other in zip(*sides, strict=True):
+            both = len(np.intersect1d(own, other, assume_unique=True))
+            keep.append(100 * both >= 75 * (len(own) + len(other) - both))
         yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)],
                                          ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
-def candidate_stars(nodes: DataFrame, scratch: Scratch) -> DataFrame:
-    """Pairs (a: centre, b: member) of sets that share a bucket, one star per bucket."""
+def shared_buckets(nodes: DataFrame) -> DataFrame:
+    """Each set in each bucket that it shares, with the bucket's number of members."""
     members = nodes.select("set_id", F.explode("buckets").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("met")).where("met > 1")
-    shared = scratch.store(members.join(shared, "bucket"), "shared-buckets")
+    return members.join(shared, "bucket")
+
+
+def candidate_stars(shared: DataFrame) -> DataFrame:
+    """Pairs (a: centre, b: member) of sets that share a bucket, one star per bucket."""
     weight = shared.groupBy("set_id").agg(F.sum("met").alias("weight"))
     centre = (shared.join(weight, "set_id").groupBy("bucket")
               .agg(F.max(F.struct("weight", "set_id")).getField("set_id").alias("a")))
@@ -129,6 +141,61 @@ def candidate_stars(nodes: DataFrame, scratch: Scratch) -> DataFrame:
             .select("a", F.col("set_id").alias("b")).distinct())
 
 
+def _look_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs of sets of one bucket and different groups whose marks agree; rows come by bucket."""
+    def pairs(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+        table = pa.Table.from_batches(parts)
+        bucket, set_id, group, size, apart = (table.column(i).to_numpy() for i in range(5))
+        marks = np.frombuffer(b"".join(table.column(5).to_pylist()), np.uint8).reshape(-1, BINS)
+        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
+        found = [np.zeros((2, 0), np.int64)]
+        for first, end in zip(starts, np.append(starts[1:], len(bucket)), strict=True):
+            all_of = slice(first, end)
+            some = first + np.flatnonzero(apart[all_of])
+            step = max(1, 2 ** 17 // (end - first))
+            for at in range(0, len(some), step):
+                own = some[at:at + step, None]
+                fit = ((group[own] != group[all_of])
+                       & (100 * np.minimum(size[own], size[all_of]) >= 75 * np.maximum(size[own], size[all_of])))
+                i, j = np.nonzero(fit)
+                i, j = own[i, 0], first + j
+                alike = np.count_nonzero(marks[i] == marks[j], axis=1) >= ALIKE
+                found.append(np.sort([set_id[i[alike]], set_id[j[alike]]], axis=0))
+        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
+        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        bucket = batch.column(0).to_numpy()
+        last = int(np.searchsorted(bucket, bucket[-1]))
+        if last:
+            yield pairs([*held, batch.slice(0, last)])
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield pairs(held)
+
+
+def candidates_between_groups(shared: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of sets that share a bucket, belong to different groups and look alike.
+
+    Members of a bucket's largest group are linked already; every other member is
+    compared with all members of other groups.
+    """
+    members = (shared.join(groups, F.col("set_id") == F.col("node"), "left")
+               .select("bucket", "set_id", F.coalesce("component", "set_id").alias("group")))
+    largest = (members.groupBy("bucket", "group").agg(F.count("*").alias("members")).groupBy("bucket")
+               .agg(F.max(F.struct("members", "group")).getField("group").alias("largest"),
+                    F.count("*").alias("groups")).where("groups > 1"))
+    return (members.join(largest, "bucket").join(nodes.select("set_id", "n_shingles", "marks"), "set_id")
+            .select("bucket", "set_id", "group", "n_shingles", (F.col("group") != F.col("largest")).alias("apart"),
+                    "marks")
+            .repartition("bucket").sortWithinPartitions("bucket")
+            .mapInArrow(_look_alike, "a bigint, b bigint").distinct())
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """Assign every document (doc_id, text) to its group of near duplicates.
 
@@ -138,33 +205,39 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     text repeated any number of times costs no pairs. Documents that share an id are
     told apart by text. Other columns are left out; an empty table gives an empty result.
 
-    A pair at the threshold shares a bucket with a chance of 0.99999. It is missed when
-    neither of the two is near any bucket's centre.
+    A pair at the threshold shares a bucket with a chance of 0.99999, and every pair that
+    does ends in one group.
     """
     scratch = Scratch(docs.sparkSession, "near-duplicates")
     kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.select("doc_id", F.xxhash64(F.coalesce("text", F.lit(""))).alias("text_key"), "text")
     sketches = scratch.store(texts.mapInArrow(
         _sketch, f"doc_id {kind}, text_key bigint, n_shingles bigint, set_id bigint, "
-                 "buckets array<bigint>"), "sketches")
+                 "buckets array<bigint>, marks binary"), "sketches")
 
     nodes = sketches.where("n_shingles > 0").groupBy("set_id").agg(
-        F.min(F.struct("doc_id", "text_key")).alias("one"), F.first("buckets").alias("buckets"))
-    pairs = scratch.store(candidate_stars(nodes, scratch), "pairs")
-
-    # The texts of the sets that occur in pairs, one document for each.
-    wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_id")
-    one = (sketches.where("n_shingles > 0").join(wanted, "set_id").groupBy("set_id")
-           .agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
-           .select("set_id", "one.doc_id", "one.text_key"))
-    same = texts["doc_id"].eqNullSafe(one["doc_id"]) & (texts["text_key"] == one["text_key"])
-    found = scratch.store(texts.join(one, same).select("set_id", "text"), "texts")
-    side = lambda c: found.select(F.col("set_id").alias(c), F.col("text").alias(f"text_{c}"))
-    links = (pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
-             .mapInArrow(_confirm, "a bigint, b bigint"))
-
-    groups = connected_components(links, scratch)
-    labelled = sketches.drop("buckets").join(groups, F.col("set_id") == F.col("node"), "left")
+        F.first("n_shingles").alias("n_shingles"), F.first("buckets").alias("buckets"),
+        F.first("marks").alias("marks"))
+
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        pairs = scratch.store(pairs, f"{name}-pairs")
+        # The texts of the sets that occur in pairs, one document for each.
+        wanted = pairs.select("a").union(pairs.select("b")).distinct().withColumnRenamed("a", "set_id")
+        one = (sketches.where("n_shingles > 0").join(wanted, "set_id").groupBy("set_id")
+               .agg(F.min(F.struct("doc_id", "text_key")).alias("one"))
+               .select("set_id", "one.doc_id", "one.text_key"))
+        same = texts["doc_id"].eqNullSafe(one["doc_id"]) & (texts["text_key"] == one["text_key"])
+        found = scratch.store(texts.join(one, same).select("set_id", "text"), f"{name}-texts")
+        side = lambda c: found.select(F.col("set_id").alias(c), F.col("text").alias(f"text_{c}"))
+        return (pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
+                .mapInArrow(_confirm, "a bigint, b bigint"))
+
+    shared = scratch.store(shared_buckets(nodes), "shared-buckets")
+    groups = connected_components(confirmed(candidate_stars(shared), "star"), scratch, "star-groups")
+    links = confirmed(candidates_between_groups(shared, groups, nodes), "other")
+    groups = connected_components(
+        groups.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links), scratch)
+    labelled = sketches.drop("buckets", "marks").join(groups, F.col("set_id") == F.col("node"), "left")
     group = F.coalesce("component", "set_id")
     roots = (labelled.where("n_shingles > 0").groupBy(group.alias("group"))
              .agg(F.min("doc_id").alias("root")))

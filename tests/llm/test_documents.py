@@ -103,6 +103,18 @@ def test_near_duplicates_match_all_pairs(documents, odd_rows):
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == brute_components(rows)
 
 
+def test_near_duplicates_around_a_shared_passage_are_found(documents):
+    """Pairs made up for the test: all share a long passage, and each pair most of the rest."""
+    passage = [f"common{i}" for i in range(330)]
+    rows = []
+    for pair in range(150):
+        own = [f"p{pair}w{i}" for i in range(30)]
+        for half in range(2):
+            rows.append((2 * pair + half, " ".join(passage + own + [f"p{pair}h{half}w{i}" for i in range(50)])))
+    found = near_duplicates.near_duplicates(documents(rows))
+    assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found.collect()) == brute_components(rows)
+
+
 def test_one_document_of_each_group_stays(documents, odd_rows):
     docs = documents(odd_rows)
     kept = near_duplicates.keep_one_per_group(docs)
