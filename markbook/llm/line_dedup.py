@@ -1,51 +1,74 @@
-"""Remove passages that many documents repeat, by windows of three lines.
-
-Every three consecutive lines of a text form a window. Where a window occurs more
-than once in the corpus, all but its first occurrence (smallest id, then place) are
-marked, and the lines that marked windows cover are removed. The first occurrence of
-every line survives, so no content is lost from the corpus as a whole.
+"""Remove passages that many documents repeat, by windows of three sentences or lines.
+
+Texts are cut into units at line breaks and sentence ends. Every three consecutive units
+form a window, and so do one or two that have more than 50 words, so that passages on a
+single line and short texts have windows too. Where a window occurs more than once in
+the corpus, all but its first occurrence (smallest id, then place) are marked, and the
+units that marked windows cover are removed. The first occurrence of every unit
+survives, so no content is lost from the corpus as a whole.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.sources.tables import table_path
 
 WIDTH = 3
+# One or two units with more words than this form a window of their own.
+LONG = 50
+
+SENTENCE_END = "(?<=[.!?][ \t]{1,3}|[。！？])(?=[^ \t\r])"
+
+WINDOWS = f"""
+filter(flatten(transform(sequence(0, size(units) - 1), i -> array(
+  named_struct('place', i, 'width', {WIDTH}, 'window', if(i + 2 < size(units),
+    xxhash64({WIDTH}, units[i].hash, get(units, i + 1).hash, get(units, i + 2).hash), null)),
+  named_struct('place', i, 'width', 2, 'window', if(
+    units[i].words + get(units, i + 1).words > {LONG}, xxhash64(2, units[i].hash, get(units, i + 1).hash), null)),
+  named_struct('place', i, 'width', 1, 'window', if(
+    units[i].words > {LONG}, xxhash64(1, units[i].hash), null))))), w -> w.window is not null)"""
 
 
-def line_windows(docs: DataFrame) -> DataFrame:
-    """One row per window: doc_id, text_key, place (line number from 0) and window hash.
+def text_units(text: Column) -> Column:
+    """A text's sentences in order, each with the number of its line; none spans two lines."""
+    return F.flatten(F.transform(F.split(text, "\n"), lambda line, at: F.transform(
+        F.split(line, SENTENCE_END), lambda part: F.struct(at.alias("line"), part.alias("text")))))
 
-    Lines are compared without white space at their ends. Texts of fewer than three
-    lines have no window.
+
+def unit_windows(docs: DataFrame) -> DataFrame:
+    """One row per window: doc_id, text_key, place (unit number from 0), width and window hash.
+
+    Units are compared without white space at their ends.
     """
-    lines = F.transform(F.split("text", "\n"), lambda line: F.xxhash64(F.btrim(line, F.lit(" \t\r"))))
-    windows = """transform(sequence(0, size(lines) - {w}),
-                           i -> xxhash64(lines[i], lines[i + 1], lines[i + 2]))""".format(w=WIDTH)
-    return (docs.select("doc_id", F.xxhash64("text").alias("text_key"), lines.alias("lines"))
-            .where(F.size("lines") >= WIDTH)
-            .select("doc_id", "text_key", F.posexplode(F.expr(windows)).alias("place", "window")))
+    def measured(unit: Column) -> Column:
+        text = F.btrim(unit["text"], F.lit(" \t\r"))
+        spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
+        return F.struct(F.xxhash64(text).alias("hash"), (spaces + 1).alias("words"))
+
+    return (docs.where("text is not null")
+            .select("doc_id", F.xxhash64("text").alias("text_key"),
+                    F.transform(text_units(F.col("text")), measured).alias("units"))
+            .select("doc_id", "text_key", F.inline(F.expr(WINDOWS))))
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
-    """Lines to remove, per document (doc_id, text_key): an array of line numbers.
+    """Units to remove, per document (doc_id, text_key): an array of unit numbers.
 
     A later occurrence that overlaps the first one in the same text covers only the
-    lines beyond it.
+    units beyond it.
     """
-    found = line_windows(docs)
+    found = unit_windows(docs)
     here = F.struct("doc_id", "text_key", "place")
     repeated = (found.groupBy("window").agg(F.count("*").alias("times"), F.min(here).alias("first"))
                 .where("times > 1").select("window", "first"))
     later = found.join(repeated, "window").where(here > F.col("first"))
     same_text = (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
                  & (F.col("text_key") == F.col("first.text_key")))
-    start = F.when(same_text, F.greatest("place", F.col("first.place") + WIDTH)).otherwise(F.col("place"))
+    start = F.when(same_text, F.greatest("place", F.col("first.place") + F.col("width"))).otherwise(F.col("place"))
     return (later.groupBy("doc_id", "text_key")
-            .agg(F.collect_set(F.struct(start.alias("start"), (F.col("place") + WIDTH - 1).alias("end")))
+            .agg(F.collect_set(F.struct(start.alias("start"), (F.col("place") + F.col("width") - 1).alias("end")))
                  .alias("spans"))
             .select("doc_id", "text_key", F.array_distinct(F.flatten(F.transform(
                 "spans", lambda s: F.sequence(s["start"], s["end"])))).alias("places")))
@@ -56,23 +79,24 @@ def drop_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Only `text` changes, and `n_chars` where there is one. A text may become empty. A
     NULL text stays NULL. Rows equal in id and text are treated alike, which keeps the
-    lines of both where theirs is the first occurrence. An empty table gives an empty
+    units of both where theirs is the first occurrence. An empty table gives an empty
     result.
     """
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     same = (F.col("doc.doc_id").eqNullSafe(F.col("doc_id"))
             & (F.xxhash64("doc.text") == F.col("text_key")))
-    # Set difference keeps this linear in the number of lines.
-    left = F.expr("array_join(transform(array_except(sequence(0, size(lines) - 1), places), "
-                  "i -> lines[i]), '\n')")
+    # Set difference keeps this linear in the number of units.
+    stay = F.expr("array_except(sequence(0, size(units) - 1), places)")
+    left = F.expr("array_join(transform(stay, (p, i) -> concat(if("
+                  "i > 0 and units[p].line <> units[stay[greatest(i - 1, 0)]].line, '\n', ''), units[p].text)), '')")
     text = F.when(F.col("places").isNull(), F.col("doc.text")).otherwise(F.col("left"))
     changed = {"text": text}
     if "n_chars" in docs.columns:
         changed["n_chars"] = F.when(F.col("places").isNull(), F.col("doc.n_chars")).otherwise(
             F.length("left").cast(docs.schema["n_chars"].dataType))
-    lines = F.when(F.col("places").isNotNull(), F.split("doc.text", "\n"))
+    units = F.when(F.col("places").isNotNull(), text_units(F.col("doc.text")))
     return (rows.join(repeated_places(docs), same, "left")
-            .withColumn("lines", lines).withColumn("left", left)
+            .withColumn("units", units).withColumn("stay", stay).withColumn("left", left)
             .select(*[changed.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns]))
 
 

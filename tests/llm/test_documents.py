@@ -137,20 +137,44 @@ def test_components_of_long_chains_and_hubs(spark):
 
 
 def plain_line_dedup(rows):
-    """Keep the first occurrence of each three-line window, by id, text key and place."""
+    """Keep the first occurrence of each window, by id, text key and place.
+
+    Windows are three sentences or lines, or fewer with more than 50 words.
+    """
     first, out = {}, {}
     for key, text in rows:
-        lines = text.split("\n")
+        units = [(n, x) for n, line in enumerate(text.split("\n")) for x in re.split(r"(?<=[.!?] )(?=[^ ])", line)]
         gone = set()
-        for at in range(len(lines) - 2):
-            window = tuple(x.strip(" \t\r") for x in lines[at:at + 3])
-            k0, a0 = first.setdefault(window, (key, at))
-            if (k0, a0) != (key, at):
-                gone |= set(range(max(at, a0 + 3) if k0 == key else at, at + 3))
-        out[key] = "\n".join(x for i, x in enumerate(lines) if i not in gone)
+        for at in range(len(units)):
+            for width in (1, 2, 3):
+                window = tuple(x.strip(" \t\r") for _, x in units[at:at + width])
+                if len(window) < width or width < 3 and sum(x.count(" ") + 1 for x in window) <= 50:
+                    continue
+                k0, a0 = first.setdefault(window, (key, at))
+                if (k0, a0) != (key, at):
+                    gone |= set(range(max(at, a0 + width) if k0 == key else at, at + width))
+        left = {}
+        for i, (n, x) in enumerate(units):
+            if i not in gone:
+                left[n] = left.get(n, "") + x
+        out[key] = "\n".join(left.values())
     return out
 
 
+def test_repeated_passages_on_one_line_are_removed(documents):
+    """Texts made up for the test."""
+    long = " ".join(f"word{i}" for i in range(52))
+    three = "It rained all day. Nobody went out! Was it cold?"
+    rows = [(1, long), (2, "Own start.\n" + long + "\nOwn end."), (3, three),
+            (4, "A line before.\nOwn words. " + three + " More own words.\nLast line."), (5, "Short. Text."),
+            (6, "Short. Text.")]
+    found = {r.doc_id: r.text for r in line_dedup.drop_repeated_lines(documents(rows)).collect()}
+    assert found == plain_line_dedup(rows)
+    assert found[2] == "Own start.\nOwn end."
+    assert found[4].startswith("A line before.\nOwn words. ") and "rained" not in found[4]
+    assert found[1] == long and found[3] == three and found[6] == "Short. Text."
+
+
 def test_repeated_lines_match_a_plain_scan(documents, odd_rows):
     rng = np.random.default_rng(1)
     rows = [(i, "\n".join(f"line {x}" for x in rng.integers(0, 6, rng.integers(0, 14)))) for i in range(20, 80)]
