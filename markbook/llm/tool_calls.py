@@ -15,7 +15,8 @@ from markbook.session import Scratch
 # What is wrong with the arguments of a call, given its tool's fields. Types are named as
 # in JSON Schema; the inner names are those that variants report.
 FAULTS = """
-case when fields is null then array('unknown tool')
+case when called is null then array('no call')
+     when fields is null then array('unknown tool')
      when given is null then array('malformed arguments')
      else array_sort(concat(
        transform(filter(fields, f -> f.required and not exists(given, g -> g.key = f.name)),
@@ -36,8 +37,11 @@ GIVEN = """transform(map_entries(try_cast(parsed as map<string, variant>)),
                      e -> named_struct('key', e.key, 'kind', schema_of_variant(e.value)))"""
 
 # Keys in alphabetical order; a parsed value writes its own keys sorted.
-MESSAGE = """to_json(named_struct('arguments', parsed, 'id', call_id, 'name', tool, 'result', result),
-                     map('ignoreNullFields', 'false'))"""
+MESSAGE = """if(size(contents) > 1,
+  to_json(named_struct('arguments', parsed, 'id', call_id, 'more_results', slice(contents, 2, size(contents)),
+                       'name', tool, 'result', contents[0]), map('ignoreNullFields', 'false')),
+  to_json(named_struct('arguments', parsed, 'id', call_id, 'name', tool, 'result', get(contents, 0)),
+          map('ignoreNullFields', 'false')))"""
 
 
 def call_depths(calls: DataFrame, scratch: Scratch) -> DataFrame:
@@ -69,24 +73,28 @@ def call_depths(calls: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per call, in order: its depth, result, faults and canonical JSON.
+    """One row per call, in order: its depth, results, faults and canonical JSON.
 
     calls: conv_id, call_id, turn, tool, arguments (JSON text), builds_on (a call_id or
-    NULL). results: conv_id, call_id, content. schemas: tool and fields (an array of
+    NULL). results: conv_id, call_id, content and, if there is one, turn. schemas: tool and fields (an array of
     name, type, required), one row per tool. Other columns are left out.
 
-    A call without a result, or with a NULL identifier, has result NULL. Of several
-    results to one call the first in text order counts and `results` tells how many
+    Results whose call is missing get a row for each identifier, with the fault `no call`;
+    these come first in their conversation, by turn. A call without a result, or with a
+    NULL identifier, has result NULL. Of several results to one call the first in text
+    order is `result` in the JSON, the others follow as `more_results`, and `results` tells how many
     there were. Repeated calls keep a row each. `faults` is empty for valid arguments;
     malformed ones, and objects that repeat a key, are null in the JSON. Empty tables
     give an empty result.
     """
     scratch = Scratch(calls.sparkSession, "tool-calls")
     depths = call_depths(calls, scratch).withColumn("known", F.lit(True))
-    answers = results.groupBy("conv_id", "call_id").agg(F.min("content").alias("result"),
-                                                       F.count("*").alias("results"))
-    linked = (calls.select("conv_id", "call_id", "turn", "tool", "arguments")
-              .join(answers, ["conv_id", "call_id"], "left")
+    came = F.min("turn") if "turn" in results.columns else F.lit(None).cast(calls.schema["turn"].dataType)
+    answers = results.groupBy("conv_id", "call_id").agg(F.array_sort(F.collect_list("content")).alias("contents"),
+                                                       F.count("*").alias("results"), came.alias("came"))
+    linked = (calls.select("conv_id", "call_id", "turn", "tool", "arguments", F.lit(True).alias("called"))
+              .join(answers, ["conv_id", "call_id"], "full")
+              .withColumn("turn", F.when(F.col("called"), F.col("turn")).otherwise(F.col("came")))
               .join(depths, ["conv_id", "call_id"], "left")
               .join(schemas.select("tool", "fields"), "tool", "left"))
     return (linked.withColumn("parsed", F.expr("try_parse_json(arguments)"))
@@ -95,4 +103,4 @@ def link_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> Data
                     F.when(F.col("known"), F.col("depth")).otherwise(F.lit(0)).alias("depth"),
                     F.coalesce("results", F.lit(0)).alias("results"),
                     F.expr(FAULTS).alias("faults"), F.expr(MESSAGE).alias("message"))
-            .orderBy("conv_id", F.asc_nulls_last("depth"), "turn", "call_id"))
+            .orderBy("conv_id", ~F.array_contains("faults", "no call"), F.asc_nulls_last("depth"), "turn", "call_id"))

@@ -150,11 +150,15 @@ def test_tool_calls_are_linked_checked_and_ordered(spark):
     schemas = spark.sql("""select 'add' tool, array(named_struct('name', 'a', 'type', 'number', 'required', true),
                            named_struct('name', 'b', 'type', 'integer', 'required', false)) fields""")
     found = tool_calls.link_calls(calls, results, schemas).collect()
-    assert len(found) == 7
+    assert len(found) == 9
     got = {(r.conv_id, r.call_id): r for r in found}
-    assert [r.call_id for r in found if r.conv_id == 1] == ["a", "b", "c", "x", "y"]
+    assert [r.call_id for r in found if r.conv_id == 1] == ["q", "a", "b", "c", "x", "y"]
     assert [got[1, c].depth for c in "abcxy"] == [0, 1, 2, None, None]
     assert got[1, "a"].results == 2 and json.loads(got[1, "a"].message)["result"] == "one"
+    assert json.loads(got[1, "a"].message)["more_results"] == ["two"]
+    assert got[1, "q"].faults == ["no call"] and json.loads(got[1, "q"].message)["result"] == "lost"
+    assert sorted(r.message for r in found if r.conv_id is None)[0] == (
+        '{"arguments":null,"id":null,"name":null,"result":"z"}')
     assert got[1, "b"].message == ('{"arguments":{"a":"x","z":{"c":[2],"d":1}},"id":"b","name":"add","result":null}')
     assert got[1, "a"].faults == got[1, "c"].faults == []
     assert got[1, "b"].faults == ["mistyped a", "unexpected z"]
