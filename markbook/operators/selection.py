@@ -63,6 +63,11 @@ def week_number(assm_week: Column) -> Column:
     return whole_digits(assm_week)
 
 
+def school_filter(school: int | None, filters: Iterable[Column | str] = ()) -> list[Column | str]:
+    """Conditions for `report_rows`: the caller's own and, if a school is given, its number."""
+    return [*filters, *([] if school is None else [F.col("schoolid") == school])]
+
+
 def report_rows(results: DataFrame, assessments: DataFrame, roster: DataFrame,
                 predicates: Iterable[Column | str] = (), single_digit: bool = False) -> DataFrame:
     """Scored result rows matched to every roster row of their student.

@@ -69,23 +69,22 @@ def salted_hash(salt: str, *cols: Column | str) -> Column:
     return F.xxhash64(F.lit(salt), *[F.col(c) if isinstance(c, str) else c for c in cols])
 
 
-def number_by_hash(keys: DataFrame, key: str, salt: str, out: str, start: int = 1,
+def number_by_hash(keys: DataFrame, key: str, hashed: Column, out: str, start: int = 1,
                    bucket_bits: int = 12, keep_null: bool = False) -> DataFrame:
-    """Dense numbers for distinct `key` values, ordered by salted hash then key.
+    """Dense numbers for distinct `key` values, ordered by `hashed` (a 64-bit hash of the key), then key.
 
     Keys fall into 2^bucket_bits buckets by the top bits of the hash. A bucket
     holds about 1/2^bucket_bits of the keys whatever their skew, because equal
     keys were removed first, and its offset is the count of earlier buckets.
     With `keep_null`, NULL is numbered as one more value.
     """
-    h = salted_hash(salt, key)
     shift = 64 - bucket_bits
     distinct = keys.select(key)
     if not keep_null:
         distinct = distinct.where(F.col(key).isNotNull())
     distinct = distinct.distinct()
-    hashed = distinct.select(key, h.alias("_h"),
-                             (F.shiftrightunsigned(h, shift)).cast("int").alias("_bucket"))
+    hashed = distinct.select(key, hashed.alias("_h")).withColumn(
+        "_bucket", F.shiftrightunsigned("_h", shift).cast("int"))
     sizes = hashed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_size"))
     # One row per bucket: a fixed-size table, numbered in one small task.
     w_all = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -29,16 +29,20 @@ MASKED_RESULT_COLUMNS = ("local_student_id", "assessment_id", "custom_code",
 
 
 def mask(results: DataFrame, assessments: DataFrame, roster: DataFrame,
-         person_names: DataFrame, alias_pool: DataFrame, year: int = ACTIVE_YEAR,
-         salt: str = masking.DEFAULT_SALT) -> Dataset:
-    """Pseudonymise one academic year; returns the masked roster and results."""
+         person_names: DataFrame, alias_pool: DataFrame, secret: str, year: int = ACTIVE_YEAR) -> Dataset:
+    """Pseudonymise one academic year; returns the masked roster and results.
+
+    One secret gives the same pseudonyms in every run. No student number, name, homeroom, school
+    or school token of the input is left in either table.
+    """
+    assessments = masking.hide_schools(assessments)
     active = select_active_year_from(results, assessments, roster, year)
     loaded = joined_results(active.results.drop("academic_year"), assessments)
     ros = active.roster
-    keys = masking.surrogate_keys(ros, salt)
-    schools = masking.alias_schools(ros, alias_pool, salt)
-    rooms = masking.alias_homerooms(ros, alias_pool, salt)
-    names = masking.alias_students(ros, person_names, salt).dropDuplicates(["student_number"])
+    keys = masking.surrogate_keys(ros, secret)
+    schools = masking.alias_schools(ros, alias_pool, secret)
+    rooms = masking.alias_homerooms(ros, alias_pool, secret)
+    names = masking.alias_students(ros, person_names, secret).dropDuplicates(["student_number"])
     tested = loaded.select(whole_number(F.col("local_student_id")).alias("student_number"))
 
     masked = (ros.join(tested, "student_number", "left_semi")
@@ -58,57 +62,61 @@ def mask(results: DataFrame, assessments: DataFrame, roster: DataFrame,
     key_map = (keys.join(schools, "schoolid")
                .select("student_number", "new_student_number", "school_initials")
                .join(masked.select("student_number").distinct(), "student_number"))
-    rebuilt = masking.rebuild_codes(loaded, key_map)
+    rebuilt = masking.rebuild_codes(loaded, key_map, every_school=True)
     new_results = rebuilt.withColumn(
         "local_student_id", F.col("new_student_number").cast("string")
     ).select(*MASKED_RESULT_COLUMNS)
     return Dataset(new_results, new_roster)
 
 
-def _mask_folder(spark: SparkSession, base_dir: str) -> Dataset:
+def _mask_folder(spark: SparkSession, base_dir: str, secret: str | None) -> Dataset:
     t = Tables(spark, base_dir)
-    return mask(t.results, t.assessments, t.roster, t.person_names, t.alias_pool)
+    return mask(t.results, t.assessments, t.roster, t.person_names, t.alias_pool,
+                secret or masking.session_secret(spark))
+
 
+# Each job takes the secret, or uses the session's (`masking.SECRET_SETTING`).
 
-def mask_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+def mask_dataset(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
     """The masked results of the active year."""
-    return _mask_folder(spark, base_dir).results
+    return _mask_folder(spark, base_dir, secret).results
 
 
-def masked_dataset_publish(spark: SparkSession, base_dir: str) -> DataFrame:
+def masked_dataset_publish(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
     """Write the masked roster and results (allow-listed columns only),
     overwriting, and return the published roster as read back."""
-    ds = _mask_folder(spark, base_dir)
+    ds = _mask_folder(spark, base_dir, secret)
     out = job_dir(spark, "masked_dataset", base_dir)
     ds.results.write.mode("overwrite").partitionBy("academic_year").parquet(f"{out}/results")
     ds.roster.write.mode("overwrite").parquet(f"{out}/roster")
     return spark.read.parquet(f"{out}/roster").select(*MASKED_ROSTER_COLUMNS)
 
 
-def surrogate_student_keys(spark: SparkSession, base_dir: str) -> DataFrame:
-    return masking.surrogate_keys(masking.enrolled(Tables(spark, base_dir).roster))
+def surrogate_student_keys(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
+    return masking.surrogate_keys(masking.enrolled(Tables(spark, base_dir).roster),
+                                  secret or masking.session_secret(spark))
 
 
-def alias_schools(spark: SparkSession, base_dir: str) -> DataFrame:
+def alias_schools(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
-    return masking.alias_schools(masking.enrolled(t.roster), t.alias_pool)
+    return masking.alias_schools(masking.enrolled(t.roster), t.alias_pool, secret or masking.session_secret(spark))
 
 
-def alias_homerooms(spark: SparkSession, base_dir: str) -> DataFrame:
+def alias_homerooms(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
-    return masking.alias_homerooms(masking.enrolled(t.roster), t.alias_pool)
+    return masking.alias_homerooms(masking.enrolled(t.roster), t.alias_pool, secret or masking.session_secret(spark))
 
 
-def alias_students(spark: SparkSession, base_dir: str) -> DataFrame:
+def alias_students(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
     t = Tables(spark, base_dir)
-    return masking.alias_students(masking.enrolled(t.roster), t.person_names)
+    return masking.alias_students(masking.enrolled(t.roster), t.person_names, secret or masking.session_secret(spark))
 
 
-def rebuild_masked_codes(spark: SparkSession, base_dir: str) -> DataFrame:
+def rebuild_masked_codes(spark: SparkSession, base_dir: str, secret: str | None = None) -> DataFrame:
     """Each enrolled student's result codes rebuilt with the masked school's initials."""
     t = Tables(spark, base_dir)
     ros = masking.enrolled(t.roster)
-    schools = masking.alias_schools(ros, t.alias_pool)
+    schools = masking.alias_schools(ros, t.alias_pool, secret or masking.session_secret(spark))
     key_map = ros.select("student_number", "schoolid").join(schools, "schoolid").select(
         "student_number", "school_initials")
     loaded = joined_results(t.results, t.assessments)

@@ -9,7 +9,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from markbook.plans import dataset, grid, masking, modelling, reports, stewardship
+from markbook.plans import dataset, grid, masking, measures, modelling, reports, stewardship, unit_reports, upsert
 from markbook.streaming import cohort, ingest, quarantine
 
 Query = Callable[[SparkSession, str], DataFrame]
@@ -74,4 +74,12 @@ QUERIES: dict[str, Query] = {
     "student_profile_clusters": modelling.student_profile_clusters,
     "predict_unit_mastery": modelling.predict_unit_mastery,
     "standard_mastery_trend_forecast": modelling.standard_mastery_trend_forecast,
+    "merge_results_upsert": upsert.merge_results_upsert,
+    "corrections_impact": upsert.corrections_impact,
+    "homeroom_unit_grids": unit_reports.homeroom_unit_grids,
+    "report_delivery": unit_reports.report_delivery,
+    "grid_standard_captions": stewardship.grid_standard_captions,
+    "current_standard_mastery": measures.current_standard_mastery,
+    "assessment_reliability": measures.assessment_reliability,
+    "student_growth_percentiles": measures.student_growth_percentiles,
 }

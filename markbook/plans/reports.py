@@ -8,14 +8,14 @@ is the key of each report, carried through every grouping and ordering.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.functions import band_order, is_mastered
 from markbook.operators import ordering, presentation, scores, summaries
-from markbook.operators.selection import report_rows, require_rows, week_number
+from markbook.operators.selection import report_rows, require_rows, school_filter, week_number
 from markbook.plans.inputs import Tables
 from markbook.session import Scratch
 
@@ -110,16 +110,21 @@ def score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
         "band_order", "fill_color")
 
 
-def cohort_report_from(rows: DataFrame, check_empty: bool = True) -> DataFrame:
+def cohort_report_from(rows: DataFrame, check_empty: bool = True,
+                       report: Sequence[str] = ordering.SCHOOL) -> DataFrame:
     """The cohort report over prepared rows: one tile per school, assessment
     and standard, with band, colour, label, caption and axis orders.
 
+    `report` names the columns that tell one report from another; those besides the
+    school are returned too.
+
     The rollup (one row per school, assessment and standard) is written once
     to the shared folder: both axis orders read it instead of recomputing the
     aggregation, and an empty selection (no rollup rows) fails there, with
     `check_empty`, without a separate pass over the results.
     """
-    cohort = scores.mastery_rollup(scores.student_standard_scores(rows))
+    by = [c for c in report if c != "schoolid"]
+    cohort = scores.mastery_rollup(scores.student_standard_scores(rows, by=by), by=by)
     cohort = Scratch(rows.sparkSession, "cohort_report").store(cohort, "rollup")
     if check_empty:
         require_rows(cohort, "cohort report selection")
@@ -127,16 +132,20 @@ def cohort_report_from(rows: DataFrame, check_empty: bool = True) -> DataFrame:
     cohort = (cohort.withColumn("label", presentation.cohort_label())
               .withColumn("caption", presentation.cohort_caption())
               .withColumn("_week", week_number(F.col("assm_week"))))
-    cohort = ordering.dense_order(cohort, ["schoolid"], "_week", "assm_order")
-    cohort = ordering.dense_order(cohort, ["schoolid"], "custom_code", "standard_order")
+    cohort = ordering.dense_order(cohort, [*report], "_week", "assm_order")
+    cohort = ordering.dense_order(cohort, [*report], "custom_code", "standard_order")
     return cohort.select(
-        "schoolid", *scores.STANDARD_KEYS, "n_stus", "n_mastered", "pct_mastered", "avg_score",
+        "schoolid", *by, *scores.STANDARD_KEYS, "n_stus", "n_mastered", "pct_mastered", "avg_score",
         "band", "band_order", "fill_color", "label", "caption", "assm_order", "standard_order")
 
 
-def cohort_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """For every school: share of students mastering each standard on each assessment."""
-    return cohort_report_from(_rows(spark, base_dir))
+def cohort_report(spark: SparkSession, base_dir: str, school: int | None = None,
+                  filters: Iterable[Column | str] = ()) -> DataFrame:
+    """For every school, or for one: share of students mastering each standard on each assessment.
+
+    `filters` are conditions on result and roster columns.
+    """
+    return cohort_report_from(_rows(spark, base_dir, school_filter(school, filters)))
 
 
 def mastery_by_cohort(rows: DataFrame, cohort: str) -> DataFrame:

@@ -133,3 +133,9 @@ def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_frequent_standards(spark: SparkSession, base_dir: str) -> DataFrame:
     return approx.frequent_values(Tables(spark, base_dir).results, "custom_code")
+
+
+def grid_standard_captions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The caption of each distinct standard in the student grid: its description in short lines, then its code."""
+    catalog = summaries.standards_catalog(Tables(spark, base_dir).results)
+    return catalog.select("custom_code", "standard_description", presentation.grid_caption().alias("caption"))

@@ -1,8 +1,9 @@
 """Stored datasets: results partitioned by academic year, roster beside them.
 
-Writes overwrite, so rerunning a job leaves one copy. Reads declare the schema
-of the partition column, so a NULL year comes back as NULL and the year keeps
-its integer type.
+Writes overwrite, so rerunning a job leaves one copy. Rows are dealt out by year before
+they are written, and Spark splits large years and joins small ones at its partition size,
+so the number of files follows the data and not the number of tasks. Reads pin the type
+of the partition column, so a NULL year comes back as NULL and the year stays an integer.
 """
 
 from __future__ import annotations
@@ -14,12 +15,21 @@ ROSTER_DIR = "roster"
 YEAR = "academic_year"
 
 
+def _write_years(results: DataFrame, path: str, replace: str) -> None:
+    (results.hint("rebalance", YEAR).write.mode("overwrite").option("partitionOverwriteMode", replace)
+     .partitionBy(YEAR).parquet(f"{path}/{RESULTS_DIR}"))
+
+
 def save_dataset(results: DataFrame, roster: DataFrame, path: str) -> None:
-    (results.write.mode("overwrite").partitionBy(YEAR)
-     .parquet(f"{path}/{RESULTS_DIR}"))
+    _write_years(results, path, "static")
     roster.write.mode("overwrite").parquet(f"{path}/{ROSTER_DIR}")
 
 
+def replace_years(results: DataFrame, path: str) -> None:
+    """Replace the stored years that occur in `results`; other years stay untouched."""
+    _write_years(results, path, "dynamic")
+
+
 def read_results(spark: SparkSession, path: str, schema=None) -> DataFrame:
     reader = spark.read
     if schema is not None:

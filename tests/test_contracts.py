@@ -2,22 +2,32 @@
 
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
+from markbook.operators.corrections import latest_corrections
 from markbook.operators.presentation import cohort_caption, grid_caption
 from markbook.plans import dataset
-from markbook.plans.upsert import latest_corrections
-from markbook.sources import jdbc, versioned
+from markbook.plans.upsert import merge_into_store
+from markbook.sources import jdbc, store
 from markbook.streaming.common import results_stream
 
 
-def test_merge_keeps_unidentified_students(spark, tmp_path):
-    schema = "assessment_id bigint, local_student_id string, custom_code string, points double, academic_year int"
+def test_merge_keeps_unidentified_students_and_other_years(spark, tmp_path):
+    path = f"file://{tmp_path}/store"
+    columns = {"assessment_id": "bigint", "local_student_id": "string", "custom_code": "string", "points": "double",
+               "academic_year": "int"}
+    def loaded(rows):
+        short = spark.createDataFrame(rows, ", ".join(f"{c} {t}" for c, t in columns.items()))
+        return short.select(*[F.col(c) if c in columns else F.lit(None).cast("string").alias(c) for c in dataset.LOADED_COLUMNS])
     stored = [(1, None, "A", 1.0, 2016), (1, None, "A", 2.0, 2016), (1, "n/a", "A", 3.0, 2016),
-              (1, "0012", "A", 4.0, 2016), (1, "12", "B", 5.0, 2016), (2, "12", "A", 6.0, 2015)]
-    versioned.write_initial(spark.createDataFrame(stored, schema), str(tmp_path / "store"))
-    batch = [(1, None, "A", 7.0, 2016), (1, "n/a", "A", 8.0, 2016), (1, " 12.0 ", "A", 9.0, 2016)]
-    merged = versioned.merge(spark, str(tmp_path / "store"), spark.createDataFrame(batch, schema))
-    assert sorted(r.points for r in merged.collect()) == [1.0, 2.0, 3.0, 5.0, 6.0, 7.0, 8.0, 9.0]
+              (1, "0012", "A", 4.0, 2016), (1, "12", "B", 5.0, 2016), (2, "12", "A", 6.0, 2015), (3, "12", "A", 0.0, None)]
+    store.save_dataset(loaded(stored), spark.range(1), path)
+    files = lambda year: sorted(p.name for p in (tmp_path / "store" / "results" / f"academic_year={year}").glob("*.parquet"))
+    before = files(2015)
+    batch = [(1, None, "A", 7.0, 2016), (1, "n/a", "A", 8.0, 2016), (1, " 12.0 ", "A", 9.0, 2016), (3, "012", "A", 10.0, None)]
+    merged = merge_into_store(spark, path, loaded(batch))
+    assert sorted(r.points for r in merged.collect()) == [1.0, 2.0, 3.0, 5.0, 6.0, 7.0, 8.0, 9.0, 10.0]
+    assert before and files(2015) == before
 
 
 def test_last_correction_counts(spark):

@@ -27,10 +27,10 @@ def test_number_rows_matches_window(spark, n):
 
 def test_number_by_hash_is_dense_and_repeatable(spark):
     df = spark.range(5000).select((F.col("id") % 1234).alias("k"))
-    a = number_by_hash(df, "k", "salt", "n", start=1001)
+    a = number_by_hash(df, "k", F.xxhash64("k"), "n", start=1001)
     rows = a.collect()
     assert sorted(r.n for r in rows) == list(range(1001, 1001 + 1234))
-    b = number_by_hash(df.repartition(7), "k", "salt", "n", start=1001)
+    b = number_by_hash(df.repartition(7), "k", F.xxhash64("k"), "n", start=1001)
     assert a.exceptAll(b).count() == 0
 
 
@@ -100,18 +100,7 @@ def test_masking_pool_too_small_fails(spark, odd):
     t = Tables(spark, odd)
     tiny_pool = t.alias_pool.where(F.col("alias_id") < 3)
     with pytest.raises(Exception, match="too few entries"):
-        masking.alias_homerooms(masking.enrolled(t.roster), tiny_pool).collect()
-
-
-def test_masked_dataset_keeps_scores(spark, odd):
-    ds = masking_job.mask(*[Tables(spark, odd).table(n) for n in (
-        "assessment_results_by_standard", "assessments", "roster", "person_names",
-        "alias_pool")])
-    r = ds.results
-    assert "lastfirst" not in r.columns
-    keys = {x[0] for x in ds.roster.select("student_number").collect()}
-    assert {int(x[0]) for x in r.select("local_student_id").distinct().collect()} <= keys
-    assert r.where(F.col("academic_year") != 2016).count() == 0
+        masking.alias_homerooms(masking.enrolled(t.roster), tiny_pool, "s1").collect()
 
 
 def test_students_with_results_is_a_semi_join(spark, odd):
