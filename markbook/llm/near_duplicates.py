@@ -6,14 +6,15 @@ distinct set a signature, runs of four bins name its buckets, and in each bucket
 member becomes the centre of a star of candidate pairs, so pairs grow with the
 members and not with their square. The centre is the member that meets most others
 over all its buckets, which is how the original of many copies stands out. Members of a
-bucket that the stars leave in different groups are then compared with each other by
-short marks of their signatures, and those that look alike become candidates too. Every
-candidate pair is confirmed on the whole texts.
+bucket that the stars leave in different groups are then compared with each other by their
+shingles (by 1,024 of them in long texts), and only those that are alike become
+candidates too. Every candidate pair is confirmed on the whole texts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,9 +29,13 @@ from markbook.sources.tables import table_path
 SHINGLE = 5
 BINS = 128
 BAND = 4
-# Bins in which the marks of two sets must agree. At a similarity of 0.75, 96 are expected
-# and fewer than these have a chance below one in ten million.
-ALIKE = 68
+# Shingles by which the members of a bucket are compared: those with the smallest hashes.
+SAMPLE = 1024
+# Standard errors by which a sample may fall short of the similarity wanted; that a similar pair
+# falls shorter has a chance below one in ten million.
+MISS = 5.5
+# Members of a bucket that are compared with all others in one task.
+PROBES = 1 << 14
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -100,7 +105,7 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             keys = np.array([mix(s + _ODD).sum(dtype=np.uint64) for s in sets], np.uint64)
             mins = [signature(s) if len(s) else None for s in sets]
             own = [None if m is None else bands(m).view(np.int64) for m in mins]
-            marks = [None if m is None else m.astype(np.uint8).tobytes() for m in mins]
+            marks = [(s[:SAMPLE] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]
             part = [batch.column(i).slice(block.first, block.rows) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays(
                 [*part, pa.array([len(s) for s in sets], pa.int64()),
@@ -141,58 +146,79 @@ def candidate_stars(shared: DataFrame) -> DataFrame:
             .select("a", F.col("set_id").alias("b")).distinct())
 
 
+class Members(NamedTuple):
+    """Sets of one bucket with their group, number of shingles and marks (`SAMPLE` smallest hashes)."""
+
+    set_id: np.ndarray
+    group: np.ndarray
+    size: np.ndarray
+    marks: list[np.ndarray]
+
+
+def alike(probes: Members, members: Members) -> np.ndarray:
+    """Pairs (2 rows of set ids) of a probe and a member that are of different groups and similar by their marks."""
+    values, ends = np.concatenate(members.marks), np.cumsum([len(m) for m in members.marks])
+    starts = np.append(0, ends[:-1])
+    # Marks beyond the largest one of a sample are not known.
+    known = np.where(members.size > SAMPLE, values[ends - 1], np.uint32(0xFFFFFFFF))
+    slots, seen, found = values & 0xFFFFF, np.zeros(1 << 20, bool), [np.zeros((2, 0), np.int64)]
+    for set_id, group, size, own in zip(*probes, strict=True):
+        seen[own & 0xFFFFF] = True
+        both, theirs = seen[slots], ends - starts
+        seen[own & 0xFFFFF] = False
+        if size > SAMPLE:
+            in_reach = values <= own[-1]
+            both, theirs = both & in_reach, np.add.reduceat(in_reach, starts, dtype=np.int64)
+        both = np.add.reduceat(both, starts, dtype=np.int64)
+        either = theirs + np.searchsorted(own, known, side="right") - both
+        error = np.where((members.size > SAMPLE) | (size > SAMPLE), np.sqrt(0.75 * 0.25 / np.maximum(either, 1)), 0)
+        other = members.set_id[(both >= (0.75 - MISS * error) * either) & (members.group != group)]
+        found.append(np.stack([np.full(len(other), set_id), other]))
+    return np.sort(np.concatenate(found, axis=1), axis=0)
+
+
 def _look_alike(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of sets of one bucket and different groups whose marks agree; rows come by bucket."""
-    def pairs(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(parts)
-        bucket, set_id, group, size, apart = (table.column(i).to_numpy() for i in range(5))
-        marks = np.frombuffer(b"".join(table.column(5).to_pylist()), np.uint8).reshape(-1, BINS)
-        starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
-        found = [np.zeros((2, 0), np.int64)]
-        for first, end in zip(starts, np.append(starts[1:], len(bucket)), strict=True):
-            all_of = slice(first, end)
-            some = first + np.flatnonzero(apart[all_of])
-            step = max(1, 2 ** 17 // (end - first))
-            for at in range(0, len(some), step):
-                own = some[at:at + step, None]
-                fit = ((group[own] != group[all_of])
-                       & (100 * np.minimum(size[own], size[all_of]) >= 75 * np.maximum(size[own], size[all_of])))
-                i, j = np.nonzero(fit)
-                i, j = own[i, 0], first + j
-                alike = np.count_nonzero(marks[i] == marks[j], axis=1) >= ALIKE
-                found.append(np.sort([set_id[i[alike]], set_id[j[alike]]], axis=0))
-        a, b = np.unique(np.concatenate(found, axis=1), axis=1)
-        return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
-
-    held = []
+    """Pairs of sets of one bucket and different groups that are alike.
+
+    Rows come by bucket and part, probes first. Only the probes are held; the others pass by.
+    """
+    key, probes = None, []
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        bucket = batch.column(0).to_numpy()
-        last = int(np.searchsorted(bucket, bucket[-1]))
-        if last:
-            yield pairs([*held, batch.slice(0, last)])
-            held = []
-        held.append(batch.slice(last))
-    if held:
-        yield pairs(held)
+        bucket, part, set_id, group, size, probe = (batch.column(i).to_numpy(zero_copy_only=False) for i in range(6))
+        marks = [np.frombuffer(m, np.uint32) for m in batch.column(6).to_pylist()]
+        starts = np.flatnonzero(np.append(True, (bucket[1:] != bucket[:-1]) | (part[1:] != part[:-1]))[:len(bucket)])
+        for first, end in zip(starts, np.append(starts[1:], len(bucket)), strict=True):
+            if key != (bucket[first], part[first]):
+                key, probes = (bucket[first], part[first]), []
+            last_probe = first + int(probe[first:end].sum())
+            if last_probe > first:
+                own = slice(first, last_probe)
+                probes.append(Members(set_id[own], group[own], size[own], marks[own]))
+            members = Members(set_id[first:end], group[first:end], size[first:end], marks[first:end])
+            for some in probes:
+                a, b = alike(some, members)
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
 
 
 def candidates_between_groups(shared: DataFrame, groups: DataFrame, nodes: DataFrame) -> DataFrame:
     """Pairs (a, b) of sets that share a bucket, belong to different groups and look alike.
 
     Members of a bucket's largest group are linked already; every other member is
-    compared with all members of other groups.
+    compared with all members of other groups. Where these are many, tasks share them.
     """
     members = (shared.join(groups, F.col("set_id") == F.col("node"), "left")
                .select("bucket", "set_id", F.coalesce("component", "set_id").alias("group")))
     largest = (members.groupBy("bucket", "group").agg(F.count("*").alias("members")).groupBy("bucket")
-               .agg(F.max(F.struct("members", "group")).getField("group").alias("largest"),
-                    F.count("*").alias("groups")).where("groups > 1"))
-    return (members.join(largest, "bucket").join(nodes.select("set_id", "n_shingles", "marks"), "set_id")
-            .select("bucket", "set_id", "group", "n_shingles", (F.col("group") != F.col("largest")).alias("apart"),
+               .agg(F.max(F.struct("members", "group")).alias("largest"), F.sum("members").alias("members"),
+                    F.count("*").alias("groups")).where("groups > 1")
+               .select("bucket", F.col("largest.group").alias("largest"),
+                       F.ceil((F.col("members") - F.col("largest.members")) / PROBES).cast("int").alias("parts")))
+    own = F.pmod(F.xxhash64("set_id"), F.col("parts")) == F.col("part")
+    return (members.join(largest, "bucket").withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .join(nodes.select("set_id", "n_shingles", "marks"), "set_id")
+            .select("bucket", "part", "set_id", "group", "n_shingles", (own & (F.col("group") != F.col("largest"))).alias("probe"),
                     "marks")
-            .repartition("bucket").sortWithinPartitions("bucket")
+            .repartition("bucket", "part").sortWithinPartitions("bucket", "part", F.desc("probe"))
             .mapInArrow(_look_alike, "a bigint, b bigint").distinct())
 
 

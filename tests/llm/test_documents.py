@@ -238,3 +238,23 @@ def test_empty_tables_give_empty_results(documents):
                    near_duplicates.keep_one_per_group(none), line_dedup.drop_repeated_lines(none),
                    mixing.mix_sources(none), sharding.shard(keyed, 8)):
         assert result.count() == 0
+
+
+def test_marks_find_every_similar_pair():
+    draw = np.random.default_rng(3)
+    sets = []
+    for size in (1, 3, 40, 900, 1400, 6000):
+        base = draw.integers(0, 1 << 64, 2 * size, dtype=np.uint64)
+        # Overlaps on both sides of the threshold, and sets that differ in size alone.
+        for share in (1, 0.95, 0.9, 0.86, 0.85, 0.8, 0.6):
+            own = int(size * share)
+            sets += [np.sort(np.append(base[:own], base[size:2 * size - own])), np.sort(base[:max(1, own)])]
+    marks = [(s[:near_duplicates.SAMPLE] >> np.uint64(32)).astype(np.uint32) for s in sets]
+    ids = np.arange(len(sets))
+    members = near_duplicates.Members(ids, ids, np.array([len(s) for s in sets]), marks)
+    found = set(map(tuple, near_duplicates.alike(members, members).T.tolist()))
+    overlap = {(i, j): len(np.intersect1d(sets[i], sets[j])) for i in ids for j in ids if i < j}
+    score = {(i, j): both / (len(sets[i]) + len(sets[j]) - both) for (i, j), both in overlap.items()}
+    assert {p for p, s in score.items() if s >= 0.75} <= found
+    assert not {p for p, s in score.items() if s < 0.6} & found
+    assert all(score[p] >= 0.74 for p in found if max(len(sets[p[0]]), len(sets[p[1]])) <= near_duplicates.SAMPLE)
