@@ -13,44 +13,67 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markbook.session import Scratch
 from markbook.sources.tables import table_path
 
 WIDTH = 3
 # One or two units with more words than this form a window of their own.
 LONG = 50
 
-SENTENCE_END = "(?<=[.!?][ \t]{1,3}|[。！？])(?=[^ \t\r])"
+# Put where a text is cut: after a space that follows a sentence's end, or after a full-width end.
+CUT = "\x01"
+# The same rule as a pattern, for texts that hold that character themselves.
+SENTENCE_END = r"(?<=[.!?] |[。！？])(?!\n|$)"
 
-WINDOWS = f"""
-filter(flatten(transform(sequence(0, size(units) - 1), i -> array(
-  named_struct('place', i, 'width', {WIDTH}, 'window', if(i + 2 < size(units),
-    xxhash64({WIDTH}, units[i].hash, get(units, i + 1).hash, get(units, i + 2).hash), null)),
-  named_struct('place', i, 'width', 2, 'window', if(
-    units[i].words + get(units, i + 1).words > {LONG}, xxhash64(2, units[i].hash, get(units, i + 1).hash), null)),
-  named_struct('place', i, 'width', 1, 'window', if(
-    units[i].words > {LONG}, xxhash64(1, units[i].hash), null))))), w -> w.window is not null)"""
+
+def with_cuts(text: Column) -> Column:
+    """The text with CUT at every sentence end that another sentence of the same line follows."""
+    for end in ".!?":
+        text = F.replace(text, F.lit(f"{end} "), F.lit(f"{end} {CUT}"))
+    for end in "。！？":
+        text = F.replace(text, F.lit(end), F.lit(end + CUT))
+    return F.rtrim(F.replace(text, F.lit(f"{CUT}\n"), F.lit("\n")), F.lit(CUT))
 
 
 def text_units(text: Column) -> Column:
     """A text's sentences in order, each with the number of its line; none spans two lines."""
-    return F.flatten(F.transform(F.split(text, "\n"), lambda line, at: F.transform(
-        F.split(line, SENTENCE_END), lambda part: F.struct(at.alias("line"), part.alias("text")))))
+    def in_lines(lines: Column, end: str) -> Column:
+        return F.flatten(F.transform(F.split(lines, "\n"), lambda line, at: F.transform(
+            F.split(line, end), lambda part: F.struct(at.alias("line"), part.alias("text")))))
+
+    return F.when(F.contains(text, F.lit(CUT)), in_lines(text, SENTENCE_END)).otherwise(in_lines(with_cuts(text), CUT))
 
 
-def unit_windows(docs: DataFrame) -> DataFrame:
-    """One row per window: doc_id, text_key, place (unit number from 0), width and window hash.
+def unit_hashes(docs: DataFrame) -> DataFrame:
+    """Per text: doc_id, text_key, and its units' hashes and numbers of words, in order.
 
     Units are compared without white space at their ends.
     """
-    def measured(unit: Column) -> Column:
-        text = F.btrim(unit["text"], F.lit(" \t\r"))
-        spaces = F.length(text) - F.length(F.replace(text, F.lit(" "), F.lit("")))
-        return F.struct(F.xxhash64(text).alias("hash"), (spaces + 1).alias("words"))
+    text = F.col("text")
+    # The same units as those of `text_units`, without their lines.
+    units = F.when(F.contains(text, F.lit(CUT)), F.split(text, rf"\n|{SENTENCE_END}")).otherwise(
+        F.split(F.replace(with_cuts(text), F.lit("\n"), F.lit(CUT)), CUT))
+    trimmed = F.transform(units, lambda unit: F.btrim(unit, F.lit(" \t\r")))
+    spaces = lambda unit: F.octet_length(unit) - F.octet_length(F.replace(unit, F.lit(" "), F.lit("")))
+    return (docs.where("text is not null").select("doc_id", F.xxhash64("text").alias("text_key"), trimmed.alias("units"))
+            .select("doc_id", "text_key", F.transform("units", lambda unit: F.xxhash64(unit)).alias("hashes"),
+                    F.transform("units", lambda unit: spaces(unit) + 1).alias("words")))
+
+
+def unit_windows(units: DataFrame) -> DataFrame:
+    """One row per window: doc_id, text_key, place (unit number from 0), width and window hash."""
+    after = lambda column, n: F.slice(column, F.lit(n + 1), F.size(column)).alias(f"{column}{n}")
+    each = units.select("doc_id", "text_key", F.posexplode(F.arrays_zip(
+        F.col("hashes").alias("hashes0"), after("hashes", 1), after("hashes", 2), F.col("words").alias("words0"),
+        after("words", 1))).alias("place", "unit")).select("doc_id", "text_key", "place", "unit.*")
+
+    def windows(rows: DataFrame, width: int) -> DataFrame:
+        hashes = [F.col(f"hashes{n}") for n in range(width)]
+        return rows.where(hashes[-1].isNotNull()).select("doc_id", "text_key", "place", F.lit(width).alias("width"),
+                                                         F.xxhash64(F.lit(width), *hashes).alias("window"))
 
-    return (docs.where("text is not null")
-            .select("doc_id", F.xxhash64("text").alias("text_key"),
-                    F.transform(text_units(F.col("text")), measured).alias("units"))
-            .select("doc_id", "text_key", F.inline(F.expr(WINDOWS))))
+    return (windows(each, WIDTH).unionByName(windows(each.where(F.col("words0") + F.col("words1") > LONG), 2))
+            .unionByName(windows(each.where(F.col("words0") > LONG), 1)))
 
 
 def repeated_places(docs: DataFrame) -> DataFrame:
@@ -59,10 +82,13 @@ def repeated_places(docs: DataFrame) -> DataFrame:
     A later occurrence that overlaps the first one in the same text covers only the
     units beyond it.
     """
-    found = unit_windows(docs)
+    scratch = Scratch(docs.sparkSession, "line-dedup")
+    found = unit_windows(scratch.store(unit_hashes(docs), "units"))
     here = F.struct("doc_id", "text_key", "place")
     repeated = (found.groupBy("window").agg(F.count("*").alias("times"), F.min(here).alias("first"))
                 .where("times > 1").select("window", "first"))
+    # Stored, so that Spark knows its size and can split frequent windows over tasks.
+    repeated = scratch.store(repeated, "repeated-windows")
     later = found.join(repeated, "window").where(here > F.col("first"))
     same_text = (F.col("doc_id").eqNullSafe(F.col("first.doc_id"))
                  & (F.col("text_key") == F.col("first.text_key")))
