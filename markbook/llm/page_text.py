@@ -25,6 +25,8 @@ from markbook.sources.tables import table_path
 UNITS, WIDTH, BUCKETS = 16, 16, 1 << 12
 # At most so many pages are learned from, none longer than so many characters.
 TRAINING_PAGES, TRAINING_CHARS = 300, 50_000
+# Share of the pages that are learned from without telling names.
+RENAMED = 0.2
 
 # Elements that begin and end a block of text; other elements are part of the line.
 BLOCK = frozenset("""address article aside blockquote body button center dd details dialog dir div dl dt
@@ -40,6 +42,9 @@ banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus log
 navigation newsletter notice pagination popup promo promoted related replies share sharing sidebar signup social
 sponsor sponsored subscribe toolbar topbar widget""".split())
 MAIN = frozenset("article main content post story entry body-text".split())
+# Elements that give text a form and say nothing about its place on the page.
+PLAIN = frozenset("""html body div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote table tbody thead tr td th
+figure figcaption""".split())
 
 TOKEN = re.compile(rf"""<!--.*?(?:-->|\Z) | <({SILENT})\b.*?(?:</\1\s*>|\Z)
     | <(/?)([a-z][^\s/>]*)((?>"[^"]*"|'[^']*'|[^>"'])*)> | <[!?/][^>]*>""", re.I | re.S | re.X)
@@ -116,6 +121,18 @@ def varied(page: list, rng: np.random.Generator) -> list:
     return page
 
 
+def renamed(page: list, rng: np.random.Generator) -> list:
+    """A page whose containers are all `div` and whose class names say nothing, as on unknown sites."""
+    known: dict[str, str] = {}
+
+    def other(name: str) -> str:
+        if name.startswith("."):
+            return known.setdefault(name, f".{rng.integers(1 << 40):x}")
+        return name if name in PLAIN else "div"
+
+    return [(tuple(tuple(other(n) for n in part) for part in path), text) for path, text in page]
+
+
 class Pages:
     """Blocks of some pages as indices of vectors: for the elements around, and for words."""
 
@@ -239,23 +256,32 @@ def laid_out(size: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(inside, (np.cumsum(size) - size)[:, None] + place, 0), inside
 
 
-def train(pages: list[str], steps: int = 200, batch: int = 32, rate: float = 0.03, seed: int = 2) -> Labeller:
-    """Fit a labeller to pages whose markup tells main text from the rest."""
+def train(pages: list[str], steps: int = 300, batch: int = 32, rate: float = 0.03, seed: int = 2) -> Labeller:
+    """Fit a labeller to pages whose markup tells main text from the rest.
+
+    Some of the pages are shown without the names that their labels come from, so that the
+    network learns to tell main text by its words, its form and its place too.
+    """
     net, rng = Labeller(), np.random.default_rng(seed)
     parsed = [p for p in map(text_blocks, pages) if p]
     for step in range(steps if parsed else 0):
         some = [varied(parsed[i], rng) for i in rng.integers(0, len(parsed), batch)]
         wanted = np.array([markup_label(path) for page in some for path, _ in page], np.float32)
-        net.learn(Pages(some), wanted, rate * (1 - 0.9 * step / steps))
+        shown = [renamed(page, rng) if rng.random() < RENAMED else page for page in some]
+        net.learn(Pages(shown), wanted, rate * (1 - 0.9 * step / steps))
     net.moments = {}
     return net
 
 
 def learn_pages(pages: DataFrame) -> Labeller:
-    """Train on a bounded sample of pages, drawn by a hash of their content."""
-    sample = (pages.where(F.length("html").between(1, TRAINING_CHARS)).select("html")
-              .orderBy(F.xxhash64("html")).limit(TRAINING_PAGES))
-    return train([r.html for r in sample.collect()])
+    """Train on a bounded sample of different pages, drawn by a hash of their content.
+
+    The hashes are drawn first, so only the pages chosen travel to the driver.
+    """
+    short = pages.where(F.length("html").between(1, TRAINING_CHARS)).select("html", F.xxhash64("html").alias("key"))
+    drawn = [r.key for r in short.select("key").distinct().orderBy("key").limit(TRAINING_PAGES).collect()]
+    sample = short.where(F.col("key").isin(drawn)).groupBy("key").agg(F.first("html").alias("html"))
+    return train([r.html for r in sample.orderBy("key").collect()])
 
 
 def extract(pages: DataFrame, labeller: Labeller) -> DataFrame:

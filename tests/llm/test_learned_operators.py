@@ -100,6 +100,15 @@ def test_page_text_leaves_boilerplate_out(spark):
     assert len(got) == len(rows)
 
 
+def test_page_text_does_without_names():
+    labeller = page_text.train([page(i) for i in range(60)], steps=250)
+    rng = np.random.default_rng(8)
+    unnamed = [page_text.renamed(page_text.text_blocks(page(i)), rng) for i in range(100, 150)]
+    found = labeller.main_text(unnamed)
+    right = [text == f"Title {i} & more\nFirst part bold.\nSecond é part" for i, text in enumerate(found, 100)]
+    assert sum(right) >= 45
+
+
 @pytest.mark.parametrize("splittable", [False, True])
 def test_rows_keep_all_limits_and_every_token(splittable):
     rng = np.random.default_rng(3)
