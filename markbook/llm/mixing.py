@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from markbook.session import Scratch
 from markbook.sources.tables import table_path
 
 # Means above this are drawn as a sum of smaller ones, which has the same distribution.
@@ -68,7 +69,10 @@ def mix_sources(docs: DataFrame, shares: DataFrame | None = None, temperature: f
     repetition. Rows equal in id and text draw the same number. Documents with NULL
     ids or texts take part like others. An empty table gives an empty result.
     """
-    rates = with_poisson(repetition_rates(docs, shares, temperature, epochs))
+    # Stored first: Spark then knows that the table is small and sends it to the documents, so no
+    # source has to meet in one task.
+    rates = Scratch(docs.sparkSession, "mixing").store(
+        with_poisson(repetition_rates(docs, shares, temperature, epochs)), "rates")
     rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("doc"))
     key = F.xxhash64("doc.doc_id", "doc.text")
     drawn = rows.join(rates, F.col("doc.source").eqNullSafe(F.col("source"))).withColumn("key", key)
