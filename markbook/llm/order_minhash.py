@@ -142,28 +142,29 @@ def compare_with_next(docs: DataFrame) -> DataFrame:
 
     Documents (doc_id, text) are taken by descending id; the last is followed by the
     first. The edited form has its last third replaced by the start of the next
-    text. NULL texts count as empty, NULL ids come last, repeated ids are ordered by
-    text, and other columns are left out. An empty table gives an empty result.
+    text. NULL texts count as empty, NULL ids come last, repeated ids are ordered by a
+    hash of the text, and other columns are left out. An empty table gives an empty result.
 
     Texts are shuffled once, by ranges of the id. Only the two outermost documents of
     each partition are looked at again, to compare across partitions.
     """
     spark = docs.sparkSession
     kind = docs.schema["doc_id"].dataType.simpleString()
-    order = [F.desc_nulls_last("doc_id"), "text"]
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    # The range partitioner samples what it orders by, which must be short.
+    order = [F.desc_nulls_last("doc_id"), "tie"]
+    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("tie", F.xxhash64("text"))
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     found = Scratch(spark, "order-minhash").store(
         texts.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
-        .mapInPandas(_scan, RESULT.format(kind=kind)), "found")
-    # Two rows per partition: a head, then a tail.
-    borders = found.where("place is not null")
-    chain = Window.orderBy("part", "place")
-    whole = Window.orderBy("part", "place").rowsBetween(Window.unboundedPreceding,
-                                                        Window.unboundedFollowing)
-    tails = (borders.withColumn("after", F.coalesce(F.lead("text").over(chain),
-                                                    F.first("text").over(whole)))
-             .where("place = 'tail'").select("doc_id", "text", "after"))
+        .drop("tie").mapInPandas(_scan, RESULT.format(kind=kind)), "found")
+    # Two rows per partition: a head, then a tail. Partitions are put in order by number alone.
+    heads = found.where("place = 'head'").select(F.col("part").alias("next"), F.col("text").alias("after"))
+    chain = Window.orderBy("part")
+    whole = chain.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    follows = found.where("place = 'head'").select("part", F.coalesce(
+        F.lead("part").over(chain), F.first("part").over(whole)).alias("next"))
+    tails = (found.where("place = 'tail'").select("doc_id", "text", "part").join(follows, "part").join(heads, "next")
+             .select("doc_id", "text", "after"))
     return (found.where("place is null")
             .unionByName(tails.mapInPandas(_join_borders, RESULT.format(kind=kind)))
             .drop("part", "place", "text"))
