@@ -9,6 +9,7 @@ training therefore goes on with the window of each document that scores highest.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -276,11 +277,21 @@ def training_sample(docs: DataFrame, labels: DataFrame, most: int = TRAINING_DOC
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Network:
-    """Train on a bounded sample of labelled documents; without both labels it knows nothing."""
-    sample = training_sample(docs, labels).toArrow().sort_by([("text", "ascending")])
-    network = train(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
-    network.moments = {}
-    return network
+    """Train on a bounded sample of labelled documents; without both labels it knows nothing.
+
+    One task trains, so that only the finished weights (2 MB) reach the driver. Should its
+    executor be lost, the next attempt reads the same sample and gets the same weights.
+    """
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = list(batches)
+        if read:
+            sample = pa.Table.from_batches(read).sort_by([("text", "ascending"), ("toxic", "ascending")])
+            network = train(sample["text"].combine_chunks(), sample["toxic"].to_numpy())
+            network.moments = {}
+            yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(network)])], ["network"])
+
+    found = training_sample(docs, labels).coalesce(1).mapInArrow(fit, "network binary").collect()
+    return pickle.loads(found[0].network) if found else Network()
 
 
 def scores(network: Network, texts: pa.Array) -> Iterator[np.ndarray]:
