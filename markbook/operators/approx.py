@@ -9,18 +9,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# HyperLogLog++ target: a 1% relative standard error.
-DISTINCT_RSD = 0.01
+# Distinct-count sketch of 2^14 registers (8 KB): a relative standard error of 0.8%.
+# Up to about 1,500 values it keeps their hashes, so small counts are exact.
+DISTINCT_REGISTERS_LOG2 = 14
 # Quantile sketch accuracy: rank error about 1/10000 of the group size.
 QUANTILE_ACCURACY = 10000
 # Frequent-items sketch size: count error at most about 3.5/size of all rows.
 TOP_K_TRACKED = 10000
 
 
-def students_per_assessment(results: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+def students_per_assessment(results: DataFrame, registers_log2: int = DISTINCT_REGISTERS_LOG2) -> DataFrame:
     """Approximate distinct student keys (as stored text) per assessment."""
-    return results.groupBy("assessment_id").agg(
-        F.approx_count_distinct("local_student_id", rsd).alias("n_students"))
+    key = F.concat(F.lit("="), "local_student_id")  # the sketch skips empty texts
+    return results.groupBy("assessment_id").agg(F.coalesce(
+        F.hll_sketch_estimate(F.hll_sketch_agg(key, registers_log2)), F.lit(0).cast("long"))
+        .alias("n_students"))
 
 
 def score_quantiles(scores: DataFrame, group: list[str], score: str = "percent_correct",

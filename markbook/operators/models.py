@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from markbook.functions import is_mastered, pct, strict_sum
-from markbook.functions.dates import year_start
+from markbook.functions.dates import in_school_year, year_start
 from markbook.operators.sequence import salted_hash
 from markbook.session import Scratch
 
@@ -38,12 +38,13 @@ def _clip(c, lo: float, hi: float):
     return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
 
 
-def fit_rasch(responses: DataFrame, max_iter: int = 30, tol: float = 1e-2
+def fit_rasch(responses: DataFrame, max_iter: int = 100, tol: float = 1e-2
               ) -> tuple[DataFrame, DataFrame]:
     """Fit abilities and difficulties to (student, item, x in {0, 1}) responses.
 
     Returns (persons, items): measure, standard error, responses and
-    successes per key. Difficulties are centred on zero.
+    successes per key. Difficulties are centred on zero. `converged` is false
+    where the fit stopped at `max_iter` with measures still moving by `tol` or more.
 
     Each iteration writes one table holding every estimate (students and
     standards) and reads back three numbers: the mean difficulty, which centres
@@ -76,6 +77,7 @@ def fit_rasch(responses: DataFrame, max_iter: int = 30, tol: float = 1e-2
         return state.where(F.col(kind).isNotNull()).select(
             kind, (F.col("value") - F.lit(shift)).alias(out))
 
+    converged = False
     for i in range(max_iter):
         theta = centred("student", "theta")
         b = centred("item", "b")
@@ -103,7 +105,8 @@ def fit_rasch(responses: DataFrame, max_iter: int = 30, tol: float = 1e-2
         mean_b, hi, lo = state.agg(F.avg(F.when(F.col("item").isNotNull(), F.col("value"))),
                                    F.max("change"), F.min("change")).first()
         shift = mean_b or 0.0
-        if hi is None or max(hi - shift, shift - lo) < tol:
+        converged = hi is None or max(hi - shift, shift - lo) < tol
+        if converged:
             break
     theta = centred("student", "theta")
     b = centred("item", "b")
@@ -114,76 +117,80 @@ def fit_rasch(responses: DataFrame, max_iter: int = 30, tol: float = 1e-2
     se_i = info.groupBy("item").agg((1.0 / F.sqrt(F.sum("info"))).alias("std_error"))
     out_p = (theta.join(se_p, "student").join(persons, "student")
              .select("student", F.col("theta").alias("measure"), "std_error",
-                     F.col("n").alias("n_responses"), F.col("r").cast("long").alias("n_mastered")))
+                     F.col("n").alias("n_responses"), F.col("r").cast("long").alias("n_mastered"),
+                     F.lit(converged).alias("converged")))
     out_i = (b.join(se_i, "item").join(items, "item")
              .select("item", F.col("b").alias("measure"), "std_error",
-                     F.col("n").alias("n_responses"), F.col("s").cast("long").alias("n_mastered")))
+                     F.col("n").alias("n_responses"), F.col("s").cast("long").alias("n_mastered"),
+                     F.lit(converged).alias("converged")))
     return out_p, out_i
 
 
-def kmeans_profiles(profiles: DataFrame, group: list[str], k: int = 4, max_iter: int = 20,
+def kmeans_profiles(profiles: DataFrame, group: list[str], k: int = 4, max_iter: int = 50,
                     salt: str = "markbook") -> DataFrame:
     """Cluster students within each group by their per-standard values.
 
-    `profiles` holds one row per group, student, standard and value. A standard
-    a student was not tested on counts as 0. Clusters start from a salted-hash
-    split of the students, so a rerun gives the same clusters.
+    `profiles` holds one row per group, student, standard and value. Students are
+    compared with a cluster on the standards they were tested on, and only those
+    count in its centre; where none of a cluster's students was tested, the centre
+    takes the group's mean. `distance` is the mean squared difference. Clusters start
+    from a salted-hash split of the students, so a rerun gives the same clusters.
+    `converged` is false where students still moved after `max_iter` iterations.
     """
     scratch = Scratch(profiles.sparkSession, "kmeans")
     keys = [*group, "student"]
     x = scratch.store(profiles.select(*keys, "standard", F.col("value").cast("double")), "x")
-    norm = scratch.store(x.groupBy(*keys).agg(F.sum(F.col("value") ** 2).alias("_xx"),
-                                              F.count(F.lit(1)).alias("n_standards"),
-                                              F.avg("value").alias("mean_value")), "norm")
-    assign = scratch.store(norm.select(*keys, F.pmod(salted_hash(salt, *keys), F.lit(k))
-                                       .cast("int").alias("cluster")), "assign-start")
+    students = scratch.store(x.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_standards"),
+                                                  F.avg("value").alias("mean_value")), "students")
+    # One row per group, cluster and standard: it grows with the curriculum only.
+    centres = scratch.store(
+        x.groupBy(*group, "standard").agg(F.avg("value").alias("_mean"))
+        .withColumn("cluster", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))), "centres")
+    assign = scratch.store(students.select(*keys, F.pmod(salted_hash(salt, *keys), F.lit(k))
+                                           .cast("int").alias("cluster")), "assign-start")
+    converged = False
     for i in range(max_iter):
-        sizes = assign.groupBy(*group, "cluster").agg(F.count(F.lit(1)).alias("_size"))
-        cent = (x.join(assign, keys).groupBy(*group, "cluster", "standard")
-                .agg(F.sum("value").alias("_sum"))
-                .join(sizes, [*group, "cluster"])
-                .select(*group, "cluster", "standard", (F.col("_sum") / F.col("_size"))
-                        .alias("_c")))
-        cent = scratch.store(cent, f"centroids-{i % 2}")
-        cc = cent.groupBy(*group, "cluster").agg(F.sum(F.col("_c") ** 2).alias("_cc"))
-        dots = (x.join(cent, [*group, "standard"])
-                .groupBy(*keys, "cluster").agg(F.sum(F.col("value") * F.col("_c")).alias("_xc")))
-        # Every cluster of the group is a candidate, including ones sharing no standard.
-        cand = norm.select(*keys, "_xx").join(cc, group)
-        dist = (cand.join(dots, [*keys, "cluster"], "left")
-                .select(*keys, "cluster",
-                        (F.col("_xx") - 2 * F.coalesce(F.col("_xc"), F.lit(0.0)) + F.col("_cc"))
-                        .alias("_d")))
-        best = dist.groupBy(*keys).agg(F.min(F.struct("_d", "cluster")).alias("_b")).select(
-            *keys, F.col("_b.cluster").alias("cluster"), F.col("_b._d").alias("distance"))
+        own = (x.join(assign.select(*keys, "cluster"), keys)
+               .groupBy(*group, "cluster", "standard").agg(F.avg("value").alias("_own")))
+        centre = scratch.store(
+            centres.join(own, [*group, "cluster", "standard"], "left")
+            .select(*group, "cluster", "standard", F.coalesce("_own", "_mean").alias("_c")),
+            f"centre-{i % 2}")
+        # Rounded, so that the order of a sum can't decide between equally near clusters.
+        apart = F.round(F.avg((F.col("value") - F.col("_c")) ** 2), 12)
+        best = (x.join(centre, [*group, "standard"]).groupBy(*keys, "cluster").agg(apart.alias("_d"))
+                .groupBy(*keys).agg(F.min(F.struct("_d", "cluster")).alias("_b"))
+                .select(*keys, F.col("_b.cluster").alias("cluster"), F.col("_b._d").alias("distance")))
         best = scratch.store(best, f"assign-{i % 2}")
-        moved = (best.join(assign.withColumnRenamed("cluster", "_old"), keys)
-                 .where(F.col("cluster") != F.col("_old")).limit(1).count())
+        converged = (best.join(assign.select(*keys, F.col("cluster").alias("_old")), keys)
+                     .where(F.col("cluster") != F.col("_old")).isEmpty())
         assign = best
-        if moved == 0:
+        if converged:
             break
-    if "distance" not in assign.columns:
-        assign = assign.withColumn("distance", F.lit(None).cast("double"))
-    return assign.join(norm, keys).select(*keys, "cluster", "distance", "n_standards",
-                                          "mean_value")
+    return assign.join(students, keys).select(*keys, "cluster", "distance", "n_standards", "mean_value",
+                                              F.lit(converged).alias("converged"))
+
+
+UNIT_KEYS = ("student_number", "academic_year", "assm_grade", "assm_subj", "assm_unit")
 
 
 def unit_test_features(rows: DataFrame) -> DataFrame:
-    """Per student, subject and unit: weekly (FSA) scores as features and the
-    unit test's mastery as the label (NULL when the unit test is not taken)."""
-    fsa = rows.where(F.col("assm_type") == "FSA")
-    weekly = (fsa.groupBy("student_number", "assm_subj", "assm_unit", "week_number")
-              .agg(pct(strict_sum(F.col("points")), strict_sum(F.col("points_possible")))
-                   .alias("_score")))
-    feats = weekly.groupBy("student_number", "assm_subj", "assm_unit").agg(
+    """Per student and unit of a year, grade and subject: weekly (FSA) scores as features
+    and the unit test's mastery as the label (NULL when the unit test is not taken).
+
+    Weeks without a score are left out, so the last week is the last one scored.
+    """
+    score = pct(strict_sum(F.col("points")), strict_sum(F.col("points_possible")))
+    weekly = (rows.where(F.col("assm_type") == "FSA").groupBy(*UNIT_KEYS, "week_number")
+              .agg(score.alias("_score")).where(F.col("_score").isNotNull()))
+    feats = weekly.groupBy(*UNIT_KEYS).agg(
         F.avg("_score").alias("fsa_score"), F.count(F.lit(1)).alias("n_weeks"),
-        F.max_by("_score", "week_number").alias("last_week_score"),
+        F.coalesce(F.max_by("_score", "week_number"), F.avg("_score")).alias("last_week_score"),
         F.min("_score").alias("lowest_week_score"))
-    unit = (rows.where(F.col("assm_type") == "Unit")
-            .groupBy("student_number", "assm_subj", "assm_unit")
-            .agg(pct(strict_sum(F.col("points")), strict_sum(F.col("points_possible")))
-                 .alias("unit_score")))
-    return (feats.join(unit, ["student_number", "assm_subj", "assm_unit"], "left")
+    unit = rows.where(F.col("assm_type") == "Unit").groupBy(*UNIT_KEYS).agg(score.alias("unit_score"))
+    unit = unit.select(*[F.col(c).alias(f"_{c}") for c in UNIT_KEYS], "unit_score")
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in UNIT_KEYS]
+    return (feats.join(unit, same, "left").select(*feats.columns, "unit_score")
             .withColumn("unit_mastered", is_mastered(F.col("unit_score"))))
 
 
@@ -198,9 +205,7 @@ def predict_unit_mastery(features: DataFrame, holdout_share: int = 5, salt: str
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
-    data = features.where(F.col("fsa_score").isNotNull() & F.col("last_week_score").isNotNull()
-                          & F.col("lowest_week_score").isNotNull())
-    data = data.withColumn("in_holdout", F.pmod(salted_hash(salt, "student_number"),
+    data = features.withColumn("in_holdout", F.pmod(salted_hash(salt, "student_number"),
                                                 F.lit(holdout_share)) == 0)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
     train = (assembler.transform(data.where(F.col("unit_mastered").isNotNull()
@@ -211,18 +216,21 @@ def predict_unit_mastery(features: DataFrame, holdout_share: int = 5, salt: str
     scored = model.transform(assembler.transform(data))
     from pyspark.ml.functions import vector_to_array
     return scored.select(
-        "student_number", "assm_subj", "assm_unit", *FEATURES,
+        *UNIT_KEYS, *FEATURES,
         vector_to_array(F.col("_prob"))[1].alias("p_mastery"),
         (F.col("prediction") == 1.0).alias("predicted_mastery"), "unit_mastered",
         "in_holdout")
 
 
 def weekly_mastery_share(rows: DataFrame) -> DataFrame:
-    """Per school, year, standard and school-year week: share of students at mastery."""
+    """Per school, year, standard and school-year week: share of students at mastery.
+
+    Assessments dated outside their school year are left out: they belong to no week of it.
+    """
     week = F.floor(F.datediff(F.col("administered_date"), year_start(F.col("academic_year")))
                    / 7).cast("int")
-    dated = rows.where(F.col("administered_date").isNotNull()
-                       & F.col("academic_year").isNotNull()).withColumn("week_index", week)
+    dated = rows.where(in_school_year(F.col("administered_date"), F.col("academic_year"))
+                       ).withColumn("week_index", week)
     student = (dated.groupBy("schoolid", "academic_year", "custom_code", "week_index",
                              "student_number")
                .agg(pct(strict_sum(F.col("points")), strict_sum(F.col("points_possible")))

@@ -28,10 +28,10 @@ def rasch_standard_difficulty(spark: SparkSession, base_dir: str) -> DataFrame:
                       is_mastered(F.col("_score")).cast("int").alias("x")))
     persons, items = models.fit_rasch(pooled)
     return (items.select(F.lit("standard").alias("kind"), F.col("item").alias("key"), "measure",
-                         "std_error", "n_responses", "n_mastered")
+                         "std_error", "n_responses", "n_mastered", "converged")
             .unionByName(persons.select(F.lit("student").alias("kind"),
                                         F.col("student").cast("string").alias("key"), "measure",
-                                        "std_error", "n_responses", "n_mastered")))
+                                        "std_error", "n_responses", "n_mastered", "converged")))
 
 
 def student_profile_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:

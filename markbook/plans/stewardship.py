@@ -18,27 +18,28 @@ def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return report_rows(t.results, t.assessments, t.roster)
 
 
-def quarantine_tables(tagged: DataFrame, out_dir: str) -> DataFrame:
-    """Write usable rows to `clean` and tagged rows to `quarantine`, both
-    overwritten, and return the counts per reason."""
-    (tagged.where(F.col("reason").isNull()).drop("reason")
-     .write.mode("overwrite").parquet(f"{out_dir}/clean"))
-    (tagged.where(F.col("reason").isNotNull())
-     .write.mode("overwrite").parquet(f"{out_dir}/quarantine"))
-    spark = tagged.sparkSession
-    clean = spark.read.parquet(f"{out_dir}/clean").withColumn("reason",
-                                                              F.lit(None).cast("string"))
-    return quality.reason_counts(clean.unionByName(spark.read.parquet(f"{out_dir}/quarantine")))
+def quarantine_tables(tagged: DataFrame, out_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store usable rows and tagged rows in tables of their own, then the rows per reason.
+
+    Returns the three tables as stored: clean, quarantine and counts. One write fills the
+    first two, so the checks run once. All are overwritten.
+    """
+    spark, rows = tagged.sparkSession, f"{out_dir}/rows"
+    (tagged.withColumn("table", F.when(F.col("reason").isNull(), "clean").otherwise("quarantine"))
+     .write.mode("overwrite").partitionBy("table").parquet(rows))
+    stored = spark.read.schema(tagged.withColumn("table", F.lit("")).schema).parquet(rows)
+    quality.reason_counts(stored).write.mode("overwrite").parquet(f"{out_dir}/counts")
+    return (stored.where("table = 'clean'").drop("table", "reason"),
+            stored.where("table = 'quarantine'").drop("table"), spark.read.parquet(f"{out_dir}/counts"))
 
 
 def quarantine_bad_results(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every result row with its first failing check; usable rows and tagged
-    rows land in separate tables, and the rows are read back from them."""
+    """Every result row with its first failing check; usable rows, tagged rows and the
+    counts per reason are stored, and the rows are read back from there."""
     t = Tables(spark, base_dir)
     out = job_dir(spark, "quarantine_bad_results", base_dir)
-    quarantine_tables(quality.tag_results(t.results, t.assessments, t.roster), out)
-    clean = spark.read.parquet(f"{out}/clean").withColumn("reason", F.lit(None).cast("string"))
-    return clean.unionByName(spark.read.parquet(f"{out}/quarantine")).select(
+    clean, tagged, _ = quarantine_tables(quality.tag_results(t.results, t.assessments, t.roster), out)
+    return clean.withColumn("reason", F.lit(None).cast("string")).unionByName(tagged).select(
         *quality.RESULT_COLUMNS, "reason")
 
 

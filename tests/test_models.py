@@ -2,8 +2,6 @@
 
 import math
 
-from pyspark.sql import functions as F
-
 from markbook.operators import models
 
 
@@ -81,13 +79,50 @@ def test_trend_recovers_a_line(spark):
     assert abs(r.forecast_share - 0.5) < 1e-9
 
 
-def test_unit_prediction_beats_majority(spark, odd):
-    from markbook.plans import modelling
+def test_kmeans_ignores_untested_standards(spark):
+    # Made-up profiles: one half masters the first four standards, the other the last four.
+    # Every third student was tested on half of the standards only.
+    rows = [("5", "math", s, f"S{j}", 1.0 if (j < 4) == (s < 30) else 0.0)
+            for s in range(60) for j in range(8) if s % 3 or j % 2]
+    df = spark.createDataFrame(rows, "assm_grade string, assm_subj string, student long, "
+                                     "standard string, value double")
+    out = models.kmeans_profiles(df, ["assm_grade", "assm_subj"], k=2).collect()
+    assert len(out) == 60 and all(r.converged and r.distance == 0 for r in out)
+    assert len({(r.student < 30, r.cluster) for r in out}) == 2
+
+
+def test_fit_tells_when_it_stopped_early(spark):
+    df, _ = _responses(spark)
+    assert not models.fit_rasch(df, max_iter=1, tol=1e-6)[1].first().converged
+    assert models.fit_rasch(df)[1].first().converged
+
+
+def test_weeks_outside_the_school_year_do_not_count(spark):
+    rows = spark.sql("""select 1 as schoolid, 2016 as academic_year, 'A' as custom_code, 5L as student_number,
+        date(day) as administered_date, 9d as points, 10d as points_possible
+        from values ('2015-08-01'), ('2015-08-09'), ('2016-07-31'), ('2016-08-01'), ('2015-07-31'), (null) as t(day)""")
+    assert sorted(r.week_index for r in models.weekly_mastery_share(rows).collect()) == [0, 1, 52]
+
+
+def _unit_rows(spark, values):
+    return spark.createDataFrame(values, """student_number long, academic_year int, assm_grade string,
+        assm_subj string, assm_unit string, assm_type string, week_number int, points double, points_possible double""")
+
+
+def test_unit_features_keep_years_and_grades_apart(spark):
+    # Made-up scores: one unit in two years, a last week without points, and a missing grade.
+    got = {(r.academic_year, r.assm_grade): r for r in models.unit_test_features(_unit_rows(spark, [
+        (1, 2015, "4", "math", "u1", "FSA", 1, 5.0, 10.0), (1, 2015, "4", "math", "u1", "Unit", 99, 9.0, 10.0),
+        (1, 2016, "5", "math", "u1", "FSA", 1, 7.0, 10.0), (1, 2016, "5", "math", "u1", "FSA", 2, None, 10.0),
+        (1, 2016, None, "math", "u1", "FSA", 1, 8.0, 10.0), (1, 2016, None, "math", "u1", "Unit", 99, 2.0, 10.0),
+    ])).collect()}
+    assert {k: (r.fsa_score, r.n_weeks, r.last_week_score, r.unit_mastered) for k, r in got.items()} == {
+        (2015, "4"): (50.0, 1, 50.0, True), (2016, "5"): (70.0, 1, 70.0, None), (2016, None): (80.0, 1, 80.0, False)}
+
 
-    out = modelling.predict_unit_mastery(spark, odd).where(
-        F.col("in_holdout") & F.col("unit_mastered").isNotNull())
-    rows = out.select("predicted_mastery", "unit_mastered").collect()
-    assert len(rows) > 20
-    accuracy = sum(r.predicted_mastery == r.unit_mastered for r in rows) / len(rows)
-    majority = max(sum(r.unit_mastered for r in rows), sum(not r.unit_mastered for r in rows))
-    assert accuracy >= majority / len(rows)
+def test_unit_prediction_learns_what_the_majority_does_not_tell(spark):
+    # Made-up scores: the unit test goes as the weeks did; 60 of 100 students master it.
+    rows = [(s, 2016, "5", "math", "u1", kind, week, (9.0 if s % 5 < 3 else 4.0) + (s + week) % 2, 10.0)
+            for s in range(200) for kind, week in (("FSA", 1), ("FSA", 2), ("Unit", 99))]
+    out = models.predict_unit_mastery(models.unit_test_features(_unit_rows(spark, rows))).where("in_holdout").collect()
+    assert len(out) > 20 and all(r.predicted_mastery == r.unit_mastered == (r.student_number % 5 < 3) for r in out)

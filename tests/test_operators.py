@@ -175,3 +175,14 @@ def test_jdbc_sources():
     opts = jdbc.partition_options("assessment_id", 10, 5, 0)
     assert opts == {"partitionColumn": "assessment_id", "lowerBound": "10",
                     "upperBound": "10", "numPartitions": "1"}
+
+
+def test_quarantine_stores_both_tables_and_counts(spark, tmp_path):
+    # Made-up rows: two usable, and three with a reason.
+    tagged = spark.sql("""select id as assessment_id, if(id < 2, null, if(id = 2, 'missing_points', 'bad_score')) as reason
+                          from range(5)""")
+    for _ in range(2):  # a rerun replaces the tables
+        clean, bad, counts = stewardship.quarantine_tables(tagged, str(tmp_path))
+        assert clean.columns == ["assessment_id"] and {r[0] for r in clean.collect()} == {0, 1}
+        assert sorted(tuple(r) for r in bad.collect()) == [(2, "missing_points"), (3, "bad_score"), (4, "bad_score")]
+        assert {r.reason: r.n_rows for r in counts.collect()} == {None: 2, "missing_points": 1, "bad_score": 2}
