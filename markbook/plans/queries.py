@@ -82,4 +82,6 @@ QUERIES: dict[str, Query] = {
     "current_standard_mastery": measures.current_standard_mastery,
     "assessment_reliability": measures.assessment_reliability,
     "student_growth_percentiles": measures.student_growth_percentiles,
+    "public_subgroup_results": measures.public_subgroup_results,
+    "standard_prerequisites": measures.standard_prerequisites,
 }

@@ -1,4 +1,4 @@
-"""Current mastery, reliability, growth and the effect of corrections, with values worked out by hand."""
+"""Current mastery, reliability, growth, subgroups, prerequisites and the effect of corrections, with values worked out by hand."""
 
 from datetime import date
 
@@ -59,6 +59,34 @@ def test_growth_compares_students_who_scored_alike_before(scored):
                      4: ("[90,100]", 1, 50.0), 6: (None, 1, 50.0)}
 
 
+def test_small_groups_stay_hidden(spark, scored):
+    # 13 girls, 12 boys, 4 others and one without gender; ethnicity is the same for all but the last two.
+    gender = ["F"] * 13 + ["M"] * 12 + ["X"] * 4 + [None]
+    people = [(s, 1, g, "A" if s < 28 else "B") for s, g in enumerate(gender)]
+    roster = spark.createDataFrame([*people, people[0], (0, 2, "F", "A")], "student_number long, schoolid int, gender string, ethnicity string")
+    rows = scored(*((s, 1, c, 8.0 if s % 2 or c == "Y" else 1.0, 1) for s in range(30) for c in "XY")).withColumn("academic_year", F.lit(2016))
+    found = {tuple(r[c] for c in ("schoolid", "breakdown", "group_value")): (r["n_students"], r["pct_mastered"], r["is_hidden"])
+             for r in measures.subgroup_results(rows, roster).collect()}
+    hidden = (None, None, True)
+    assert found == {
+        (1, "all", None): (30, 75.0, False), (1, "gender", "F"): (13, 73.0, False),
+        (1, "gender", "M"): hidden, (1, "gender", "X"): hidden, (1, "gender", None): hidden,  # 5 students need M to hide among
+        (1, "ethnicity", "A"): hidden, (1, "ethnicity", "B"): hidden,
+        (2, "all", None): hidden, (2, "gender", "F"): hidden, (2, "ethnicity", "A"): hidden}
+    shown = measures.subgroup_results(rows, roster, smallest=5).where("breakdown = 'gender' and schoolid = 1 and not is_hidden")
+    assert {r["group_value"] for r in shown.collect()} == {"F", "M"}  # the two small groups are 5 together
+
+
+def test_prerequisites_compare_students_with_both(scored):
+    marks = {1: "AB", 2: "AB", 3: "A", 4: "", 5: "B"}
+    rows = [(s, 1, c, 9.0 if c in m else 1.0, 1) for s, m in marks.items() for c in "AB"]
+    found = {(r[1], r[2]): tuple(r)[3:] for r in measures.standard_prerequisites(
+        scored(*rows, (6, 1, "A", 9.0, 1), (1, 1, "C", 9.0, 1), (2, 1, "C", 8.0, None))).collect()}
+    third = pytest.approx(2 / 3)
+    assert found[("A", "B")] == (5, 3, third, 0.5, pytest.approx(1 / 6)) == found[("B", "A")]
+    assert found[("A", "C")] == (2, 2, 1.0, None, None) and len(found) == 6
+
+
 def test_captions_wrap_whole_words(spark, tmp_path):
     rows = [("8.EE.3", "Solve linear  equations with precision."), ("8.EE.3", None), ("8.EE.3", " "), ("X", "Incomprehensibilities of it")]
     (spark.createDataFrame(rows, "custom_code string, description string")
