@@ -13,8 +13,8 @@ from markbook.operators.selection import decode_assessments
 from markbook.plans.dataset import joined_results
 from markbook.plans.inputs import Tables
 from markbook.sources.tables import REQUIRED, RESULTS, conform, require_columns
-from markbook.streaming.common import (read_batches, results_stream, run_to_end, stream_dir,
-                                       write_batch)
+from markbook.streaming.common import (BATCH_SIZE, read_batches, results_stream, run_to_end,
+                                       stream_dir, write_batch)
 
 STORED = "results"
 UNKNOWN = "unknown_assessment"
@@ -31,8 +31,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, assessments: DataFrame, out_di
 
 
 def start_ingest(spark: SparkSession, landing_dir: str, assessments: DataFrame, out_dir: str,
-                 available_now: bool = True, max_files_per_trigger: int = 1):
-    stream = results_stream(spark, landing_dir, max_files_per_trigger=max_files_per_trigger)
+                 available_now: bool = True, max_bytes_per_trigger: int = BATCH_SIZE):
+    stream = results_stream(spark, landing_dir, max_bytes_per_trigger=max_bytes_per_trigger)
     writer = (stream.writeStream
               .foreachBatch(lambda df, bid: ingest_batch(df, bid, assessments, out_dir))
               .option("checkpointLocation", f"{out_dir}/_progress"))

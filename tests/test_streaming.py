@@ -64,3 +64,19 @@ def test_streaming_queries_equal_batch(spark, tiny):
     got = cohort.streaming_cohort_mastery(spark, tiny)
     want = reports.cohort_mastery(spark, tiny)
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, tiny):
+    t = Tables(spark, tiny)
+    landing, out = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="stream-out-")
+    for i, chunk in enumerate(t.results.randomSplit([1.0] * 3, seed=7)):
+        _land(spark, chunk, landing, i)
+    runs = [ingest.start_ingest(spark, landing, t.assessments, out + "/i"),
+            cohort.start_cohort(spark, landing, t.assessments, t.roster, out + "/c"),
+            quarantine.start_quarantine(spark, landing, t.assessments, t.roster, out + "/q")]
+    for run in runs:
+        run.awaitTermination()
+    for rows in ("i/results", "c/partials", "q/rows"):
+        assert [f for f in os.listdir(f"{out}/{rows}") if f.startswith("batch=")] == ["batch=0"]
+    landed = spark.read.parquet(f"{landing}/*.parquet").count()
+    assert quarantine.clean(spark, out + "/q").count() + quarantine.quarantined(spark, out + "/q").count() == landed
