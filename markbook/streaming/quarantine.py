@@ -1,5 +1,6 @@
 """Streaming quarantine: tag each arriving result row with its first failing
-check; usable rows go to the clean table, tagged rows to the quarantine table."""
+check; usable rows go to the clean table, tagged rows to the quarantine table. One
+write fills both, so each row is checked once."""
 
 from __future__ import annotations
 
@@ -13,6 +14,8 @@ from markbook.sources.tables import RESULTS
 from markbook.streaming.common import (read_batches, results_stream, run_to_end, stream_dir,
                                        write_batch)
 
+ROWS = "rows"
+TABLE = "table"
 CLEAN = "clean"
 QUARANTINE = "quarantine"
 QUARANTINE_COLUMNS = ("assessment_id", "local_student_id", "custom_code", "points",
@@ -21,10 +24,9 @@ QUARANTINE_COLUMNS = ("assessment_id", "local_student_id", "custom_code", "point
 
 def quarantine_batch(batch: DataFrame, batch_id: int, assessments: DataFrame, roster: DataFrame,
                      out_dir: str) -> None:
-    tagged = tag_results(batch, assessments, roster)
-    write_batch(tagged.where(F.col("reason").isNull()).drop("reason"), f"{out_dir}/{CLEAN}",
-                batch_id)
-    write_batch(tagged.where(F.col("reason").isNotNull()), f"{out_dir}/{QUARANTINE}", batch_id)
+    table = F.when(F.col("reason").isNull(), CLEAN).otherwise(QUARANTINE)
+    write_batch(tag_results(batch, assessments, roster).withColumn(TABLE, table), f"{out_dir}/{ROWS}",
+                batch_id, [TABLE])
 
 
 def start_quarantine(spark: SparkSession, landing_dir: str, assessments: DataFrame,
@@ -36,13 +38,17 @@ def start_quarantine(spark: SparkSession, landing_dir: str, assessments: DataFra
     return (writer.trigger(availableNow=True) if available_now else writer).start()
 
 
+def _table(spark: SparkSession, out_dir: str, table: str) -> DataFrame:
+    schema = StructType(RESULTS.fields + [StructField(c, StringType(), True) for c in ("reason", TABLE)])
+    return read_batches(spark, f"{out_dir}/{ROWS}", schema).where(F.col(TABLE) == table).drop(TABLE)
+
+
 def quarantined(spark: SparkSession, out_dir: str) -> DataFrame:
-    schema = StructType(RESULTS.fields + [StructField("reason", StringType(), True)])
-    return read_batches(spark, f"{out_dir}/{QUARANTINE}", schema)
+    return _table(spark, out_dir, QUARANTINE)
 
 
 def clean(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_batches(spark, f"{out_dir}/{CLEAN}", RESULTS)
+    return _table(spark, out_dir, CLEAN).drop("reason")
 
 
 def streaming_quarantine(spark: SparkSession, base_dir: str) -> DataFrame:
