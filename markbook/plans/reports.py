@@ -46,7 +46,14 @@ def student_standard_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_mastery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Students, students at mastery, rounded share and pooled score per standard."""
-    return scores.mastery_rollup(scores.student_standard_scores(_rows(spark, base_dir)))
+    return labelled_rollup(_rows(spark, base_dir), _labels(spark, base_dir))
+
+
+def labelled_rollup(rows: DataFrame, labels: tuple[DataFrame, DataFrame], by: Sequence[str] = ()) -> DataFrame:
+    """The mastery of each standard on each assessment, grouped by short keys and labelled at the end."""
+    student = scores.student_standard_scores(rows, keys=LABEL_KEYS, by=by)
+    rollup = with_labels(scores.mastery_rollup(student, keys=LABEL_KEYS, by=by), labels)
+    return rollup.select("schoolid", *by, *scores.STANDARD_KEYS, "n_stus", "n_mastered", "pct_mastered", "avg_score")
 
 
 def student_assessment_scores(spark: SparkSession, base_dir: str) -> DataFrame:
