@@ -129,12 +129,14 @@ def score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cohort_report_from(rows: DataFrame, check_empty: bool = True,
-                       report: Sequence[str] = ordering.SCHOOL) -> DataFrame:
+                       report: Sequence[str] = ordering.SCHOOL,
+                       labels: tuple[DataFrame, DataFrame] | None = None) -> DataFrame:
     """The cohort report over prepared rows: one tile per school, assessment
     and standard, with band, colour, label, caption and axis orders.
 
     `report` names the columns that tell one report from another; those besides the
-    school are returned too.
+    school are returned too. `labels` are the `standard_labels` of the tables behind
+    `rows`; without them, the texts are grouped themselves.
 
     The rollup (one row per school, assessment and standard) is written once
     to the shared folder: both axis orders read it instead of recomputing the
@@ -142,7 +144,10 @@ def cohort_report_from(rows: DataFrame, check_empty: bool = True,
     `check_empty`, without a separate pass over the results.
     """
     by = [c for c in report if c != "schoolid"]
-    cohort = scores.mastery_rollup(scores.student_standard_scores(rows, by=by), by=by)
+    if labels is None:
+        cohort = scores.mastery_rollup(scores.student_standard_scores(rows, by=by), by=by)
+    else:
+        cohort = labelled_rollup(rows, labels, by)
     cohort = Scratch(rows.sparkSession, "cohort_report").store(cohort, "rollup")
     if check_empty:
         require_rows(cohort, "cohort report selection")
@@ -163,7 +168,7 @@ def cohort_report(spark: SparkSession, base_dir: str, school: int | None = None,
 
     `filters` are conditions on result and roster columns.
     """
-    return cohort_report_from(_rows(spark, base_dir, school_filter(school, filters)))
+    return cohort_report_from(_rows(spark, base_dir, school_filter(school, filters)), labels=_labels(spark, base_dir))
 
 
 def mastery_by_cohort(rows: DataFrame, cohort: str) -> DataFrame:
