@@ -122,7 +122,7 @@ def order_grid_students(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_bands(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = scores.student_standard_scores(_rows(spark, base_dir))
+    s = _labelled_scores(spark, base_dir)
     return presentation.with_bands(s, "percent_correct").select(
         "schoolid", "student_number", *scores.STANDARD_KEYS, "percent_correct", "band",
         "band_order", "fill_color")
