@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from markbook.functions import collapse_space, pct, strict_sum, whole_number
 from markbook.operators import ordering, scores
-from markbook.operators.selection import decode_assessments
+from markbook.operators.selection import LABEL_KEYS, decode_assessments
 
-YEAR_KEYS = (*scores.STANDARD_KEYS, "assm_subj", "assm_grade", "academic_year")
+YEAR_KEYS = (*LABEL_KEYS, "custom_code", "assm_subj", "assm_grade", "academic_year")
 
 
 def student_standard_by_year(rows: DataFrame) -> DataFrame:
