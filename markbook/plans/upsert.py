@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from markbook.operators import scores
 from markbook.operators.corrections import latest_corrections, merge_results
-from markbook.operators.selection import decode_assessments, report_rows
+from markbook.operators.selection import (LABEL_KEYS, decode_assessments, report_rows, standard_labels,
+                                          with_labels, with_standard_key)
 from markbook.plans.dataset import LOADED_COLUMNS, joined_results
 from markbook.plans.inputs import Tables
 from markbook.plans.reports import cohort_report_from
@@ -58,20 +59,26 @@ def cohort_changes(results: DataFrame, batch: DataFrame, assessments: DataFrame,
     Only groups that the batch touches are computed, before and after. Both sides meet in one grouping,
     where NULL keys are equal; values of a side without the row are NULL.
     """
+    keys = ("schoolid", *LABEL_KEYS)
+    labels = standard_labels(results.unionByName(batch), assessments)
+    results, batch = with_standard_key(results), with_standard_key(batch)
+
     def cohorts(rows: DataFrame, side: str) -> DataFrame:
-        rollup = scores.mastery_rollup(scores.student_standard_scores(report_rows(rows, assessments, roster)))
-        return rollup.select(*COHORT_KEYS, F.struct(*COHORT_VALUES).alias(side))
+        student = scores.student_standard_scores(report_rows(rows, assessments, roster), keys=LABEL_KEYS)
+        rollup = scores.mastery_rollup(student, keys=LABEL_KEYS)
+        return rollup.select(*keys, F.struct(*COHORT_VALUES).alias(side))
 
     before = touched_results(results, assessments, batch)
     both = cohorts(before, "old").unionByName(cohorts(merge_results(before, batch), "new"), allowMissingColumns=True)
     # A key occurs once on each side.
-    both = both.groupBy(*COHORT_KEYS).agg(F.max("old").alias("old"), F.max("new").alias("new"))
+    both = both.groupBy(*keys).agg(F.max("old").alias("old"), F.max("new").alias("new"))
     moved = F.abs(F.col("new.avg_score") - F.col("old.avg_score")) > NO_MOVE
     same = F.lit(True)
     for value in ("n_stus", "n_mastered", "pct_mastered"):
         same = same & F.col(f"old.{value}").eqNullSafe(F.col(f"new.{value}"))
     same = same & F.coalesce(~moved, F.col("old.avg_score").isNull() & F.col("new.avg_score").isNull())
-    return both.where(F.col("old").isNull() | F.col("new").isNull() | ~same).select(
+    changed = both.where(F.col("old").isNull() | F.col("new").isNull() | ~same)
+    return with_labels(changed, labels).select(
         *COHORT_KEYS, *[F.col(f"{side}.{v}").alias(f"{side}_{v}") for v in COHORT_VALUES for side in ("old", "new")])
 
 
@@ -82,6 +89,8 @@ def corrections_impact(spark: SparkSession, base_dir: str) -> DataFrame:
     """
     t = Tables(spark, base_dir)
     batch = read_corrections(spark, base_dir)
-    refreshed = cohort_report_from(report_rows(merge_results(t.results, batch), t.assessments, t.roster))
+    merged = merge_results(with_standard_key(t.results), with_standard_key(batch))
+    refreshed = cohort_report_from(report_rows(merged, t.assessments, t.roster),
+                                   labels=standard_labels(t.results.unionByName(batch), t.assessments))
     refreshed.write.mode("overwrite").parquet(f"{job_dir(spark, 'corrections_impact', base_dir)}/cohort_report")
     return cohort_changes(t.results, batch, t.assessments, t.roster)
