@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.operators import approx, presentation, quality, scores, summaries
-from markbook.operators.selection import report_rows
+from markbook.operators.selection import LABEL_KEYS, report_rows
 from markbook.plans.dataset import select_active_year_from
 from markbook.plans.inputs import Tables
 from markbook.session import job_dir
@@ -128,7 +128,7 @@ def approx_students_per_assessment(spark: SparkSession, base_dir: str) -> DataFr
 def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     s = scores.student_standard_scores(
         _rows(spark, base_dir).where(F.col("assm_type").isNotNull()),
-        keys=(*scores.STANDARD_KEYS, "assm_subj", "assm_grade"))
+        keys=(*LABEL_KEYS, "assm_subj", "assm_grade"))
     return approx.score_quantiles(s, ["assm_subj", "assm_grade"])
 
 
