@@ -93,7 +93,7 @@ def hardest_standards_top10(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_band_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = scores.student_standard_scores(_rows(spark, base_dir))
+    s = scores.student_standard_scores(_rows(spark, base_dir), keys=(*LABEL_KEYS, "assm_name"))
     return summaries.band_distribution(presentation.with_bands(s, "percent_correct"))
 
 
