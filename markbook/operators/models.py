@@ -6,8 +6,8 @@
   each iteration's estimates are written to the shared folder and read back,
   so the lineage stays short and a lost executor costs one iteration at most.
 * `kmeans_profiles`: Lloyd's k-means on students' per-standard mastery, for
-  every (grade, subject) group in the same plan. Profiles stay in long form
-  (student, standard, value), so groups may test different standards.
+  every (grade, subject) group in the same plan. A student's profile lists the
+  standards they were tested on, so groups may test different ones.
 * `unit_test_features` / `predict_unit_mastery`: logistic regression (Spark ML)
   predicting unit-test mastery from a unit's weekly scores.
 * `mastery_trend`: least-squares line through each school's weekly share of
@@ -16,7 +16,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions import is_mastered, pct, strict_sum
@@ -136,39 +138,95 @@ def kmeans_profiles(profiles: DataFrame, group: list[str], k: int = 4, max_iter:
     takes the group's mean. `distance` is the mean squared difference. Clusters start
     from a salted-hash split of the students, so a rerun gives the same clusters.
     `converged` is false where students still moved after `max_iter` iterations.
+
+    Each student's profile is packed into one row and stored, so an iteration is one
+    scan without moving students between tasks. Only the centres, which grow with the
+    curriculum and not with the students, pass from one iteration to the next.
     """
     scratch = Scratch(profiles.sparkSession, "kmeans")
     keys = [*group, "student"]
     x = scratch.store(profiles.select(*keys, "standard", F.col("value").cast("double")), "x")
-    students = scratch.store(x.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_standards"),
-                                                  F.avg("value").alias("mean_value")), "students")
-    # One row per group, cluster and standard: it grows with the curriculum only.
-    centres = scratch.store(
-        x.groupBy(*group, "standard").agg(F.avg("value").alias("_mean"))
-        .withColumn("cluster", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))), "centres")
-    assign = scratch.store(students.select(*keys, F.pmod(salted_hash(salt, *keys), F.lit(k))
-                                           .cast("int").alias("cluster")), "assign-start")
+    # Every standard of every group has a place in the centres.
+    places = scratch.store(
+        x.where(F.col("standard").isNotNull()).groupBy(*group, "standard").agg(F.avg("value").alias("_mean"))
+        .withColumn("_place", F.row_number().over(Window.orderBy(*group, "standard")) - 1), "places")
+    tested = F.when(F.col("_place").isNotNull() & F.col("value").isNotNull(), F.struct("_place", "value"))
+    packed = (x.join(F.broadcast(places.drop("_mean")), [*group, "standard"], "left").groupBy(*keys)
+              .agg(F.count(F.lit(1)).alias("n_standards"), F.avg("value").alias("mean_value"),
+                   F.sort_array(F.collect_list(tested)).alias("_tested"))
+              .where(F.col("student").isNotNull() & (F.size("_tested") > 0)))
+    students = scratch.store(packed.select(
+        *keys, "n_standards", "mean_value", F.pmod(salted_hash(salt, *keys), F.lit(k)).cast("int").alias("_start"),
+        F.col("_tested._place").alias("_places"), F.col("_tested.value").alias("_values")), "students")
+
+    found = places.select("_place", "_mean").toArrow()
+    means = np.zeros(found.num_rows)
+    means[found["_place"].to_numpy()] = found["_mean"].to_numpy()
+    before, centres = None, _centres(students, means, k, None, None)[0]
     converged = False
     for i in range(max_iter):
-        own = (x.join(assign.select(*keys, "cluster"), keys)
-               .groupBy(*group, "cluster", "standard").agg(F.avg("value").alias("_own")))
-        centre = scratch.store(
-            centres.join(own, [*group, "cluster", "standard"], "left")
-            .select(*group, "cluster", "standard", F.coalesce("_own", "_mean").alias("_c")),
-            f"centre-{i % 2}")
-        # Rounded, so that the order of a sum can't decide between equally near clusters.
-        apart = F.round(F.avg((F.col("value") - F.col("_c")) ** 2), 12)
-        best = (x.join(centre, [*group, "standard"]).groupBy(*keys, "cluster").agg(apart.alias("_d"))
-                .groupBy(*keys).agg(F.min(F.struct("_d", "cluster")).alias("_b"))
-                .select(*keys, F.col("_b.cluster").alias("cluster"), F.col("_b._d").alias("distance")))
-        best = scratch.store(best, f"assign-{i % 2}")
-        converged = (best.join(assign.select(*keys, F.col("cluster").alias("_old")), keys)
-                     .where(F.col("cluster") != F.col("_old")).isEmpty())
-        assign = best
-        if converged:
+        following, moved = _centres(students, means, k, before, centres)
+        converged = moved == 0
+        if converged or i == max_iter - 1:
             break
-    return assign.join(students, keys).select(*keys, "cluster", "distance", "n_standards", "mean_value",
-                                              F.lit(converged).alias("converged"))
+        before, centres = centres, following
+    nearest = _nearest_centre(centres)
+
+    def assigned(batches):
+        for b in batches:
+            cluster, distance = nearest(b)
+            for name, column in (("cluster", pa.array(cluster, pa.int32())), ("distance", pa.array(distance))):
+                b = b.append_column(name, column)
+            yield b.select([*keys, "cluster", "distance", "n_standards", "mean_value"])
+
+    kinds = dict(students.dtypes)
+    schema = ", ".join([*(f"`{c}` {kinds[c]}" for c in keys), "cluster int, distance double, n_standards long, mean_value double"])
+    return students.mapInArrow(assigned, schema).withColumn("converged", F.lit(converged))
+
+
+def _nearest_centre(centres: np.ndarray | None):
+    """A function from packed students to their nearest centre and its distance; without centres, to
+    the cluster they start in."""
+    def nearest(batch):
+        if centres is None:
+            return batch["_start"].to_numpy(), None
+        lists = batch["_places"]
+        at, values = lists.flatten().to_numpy(), batch["_values"].flatten().to_numpy()
+        sizes = lists.value_lengths().to_numpy()
+        first = np.cumsum(sizes) - sizes
+        # Rounded, so that the order of a sum can't decide between equally near clusters.
+        apart = np.stack([np.round(np.add.reduceat((values - c[at]) ** 2, first) / sizes, 12) for c in centres])
+        return apart.argmin(axis=0), apart.min(axis=0)
+
+    return nearest
+
+
+def _centres(students: DataFrame, means: np.ndarray, k: int, before: np.ndarray | None,
+             centres: np.ndarray | None) -> tuple[np.ndarray, int]:
+    """The centres of the students nearest to each of `centres`, and how many students were nearer
+    to another one of `before`."""
+    now, earlier, n = _nearest_centre(centres), _nearest_centre(before), len(means)
+
+    def sums(batches):
+        total, count, moved = np.zeros(k * n), np.zeros(k * n, np.int64), 0
+        for b in batches:
+            if b.num_rows:
+                cluster = now(b)[0]
+                moved += int((cluster != earlier(b)[0]).sum())
+                lists = b["_places"]
+                slot = np.repeat(cluster, lists.value_lengths().to_numpy()) * n + lists.flatten().to_numpy()
+                total += np.bincount(slot, b["_values"].flatten().to_numpy(), k * n)
+                count += np.bincount(slot, minlength=k * n)
+        used = np.flatnonzero(count)
+        yield pa.RecordBatch.from_pydict({"slot": np.append(used, -1), "total": np.append(total[used], 0.0),
+                                          "n": np.append(count[used], moved)})
+
+    found = (students.select("_start", "_places", "_values").mapInArrow(sums, "slot long, total double, n long")
+             .groupBy("slot").agg(F.sum("total").alias("total"), F.sum("n").alias("n")).toArrow())
+    slot, total, count = (found[c].to_numpy() for c in ("slot", "total", "n"))
+    own, out = slot >= 0, np.tile(means, k)
+    out[slot[own]] = total[own] / count[own]
+    return out.reshape(k, n), int(count[~own].sum())
 
 
 UNIT_KEYS = ("student_number", "academic_year", "assm_grade", "assm_subj", "assm_unit")

@@ -140,3 +140,18 @@ def test_unit_prediction_beats_majority(spark, odd):
     accuracy = sum(r.predicted_mastery == r.unit_mastered for r in rows) / len(rows)
     majority = max(sum(r.unit_mastered for r in rows), sum(not r.unit_mastered for r in rows))
     assert accuracy >= majority / len(rows)
+
+
+def test_kmeans_stores_students_once(spark):
+    # Made-up profiles. Each iteration reads the packed students; none writes a table of them.
+    from pathlib import Path
+
+    from markbook.session import job_dir
+
+    runs = Path(job_dir(spark, "kmeans").removeprefix("file:"))
+    earlier = set(runs.glob("*"))
+    rows = [("5", "math", s, f"S{j}", float((s * j) % 3 == 0)) for s in range(60) for j in range(8) if (s + j) % 4]
+    df = spark.createDataFrame(rows, "assm_grade string, assm_subj string, student long, standard string, value double")
+    assert models.kmeans_profiles(df, ["assm_grade", "assm_subj"]).count() == 60
+    (run,) = set(runs.glob("*")) - earlier
+    assert {p.name for p in run.iterdir()} == {"x", "places", "students"}
