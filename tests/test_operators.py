@@ -186,3 +186,12 @@ def test_quarantine_stores_both_tables_and_counts(spark, tmp_path):
         assert clean.columns == ["assessment_id"] and {r[0] for r in clean.collect()} == {0, 1}
         assert sorted(tuple(r) for r in bad.collect()) == [(2, "missing_points"), (3, "bad_score"), (4, "bad_score")]
         assert {r.reason: r.n_rows for r in counts.collect()} == {None: 2, "missing_points": 1, "bad_score": 2}
+
+
+def test_bands_read_the_order_instead_of_repeating_it(spark):
+    from markbook.operators.presentation import with_bands
+
+    df = with_bands(spark.createDataFrame([(85.0,), (None,)], "score double"), "score")
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("score") < 30  # each repeated condition names the score again
+    assert [r.band_order is None for r in df.collect()] == [False, True]
