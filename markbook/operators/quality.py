@@ -8,7 +8,7 @@ fact table, so a hot assessment is pre-combined map-side.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions import is_mastered, whole_number
@@ -55,13 +55,11 @@ def dedupe_results(results: DataFrame) -> DataFrame:
 
     Grouping treats NULL as equal to NULL and NaN as equal to NaN.
     """
-    distinct = results.groupBy(*RESULT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
     key = ["assessment_id", "local_student_id", "custom_code"]
-    per_key = distinct.groupBy(*key).agg(F.count(F.lit(1)).alias("_variants")).select(
-        *[F.col(k).alias(f"_{k}") for k in key], "_variants")
-    cond = [distinct[k].eqNullSafe(per_key[f"_{k}"]) for k in key]
-    return distinct.join(per_key, cond, "inner").select(
-        *RESULT_COLUMNS, "copies", (F.col("_variants") > 1).alias("conflict"))
+    # Rows are dealt out by key once; copies and conflicts are then found where they lie.
+    distinct = results.repartition(*key).groupBy(*RESULT_COLUMNS).agg(F.count(F.lit(1)).alias("copies"))
+    variants = F.count(F.lit(1)).over(Window.partitionBy(*key))
+    return distinct.select(*RESULT_COLUMNS, "copies", (variants > 1).alias("conflict"))
 
 
 def result_counts(results: DataFrame) -> DataFrame:
