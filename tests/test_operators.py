@@ -195,3 +195,26 @@ def test_bands_read_the_order_instead_of_repeating_it(spark):
     plan = df._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("score") < 30  # each repeated condition names the score again
     assert [r.band_order is None for r in df.collect()] == [False, True]
+
+
+def test_dedupe_moves_rows_once(spark):
+    from markbook.operators.quality import RESULT_COLUMNS, dedupe_results
+
+    # Made-up results: a copy, and a second score for the same student and standard.
+    rows = [(1, "7", "A", "d", 1.0, 2.0, 50.0, False)] * 2 + [(1, "7", "A", "d", 2.0, 2.0, 100.0, True),
+                                                              (1, None, "A", "d", 2.0, 2.0, 100.0, True)]
+    out = dedupe_results(spark.createDataFrame(rows, "assessment_id long, local_student_id string, custom_code string, "
+                                               "description string, points double, points_possible double, "
+                                               "percent_correct double, mastered boolean").select(*RESULT_COLUMNS))
+    assert out._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert sorted((r.local_student_id or "", r.points, r.copies, r.conflict) for r in out.collect()) == [
+        ("", 2.0, 1, False), ("7", 1.0, 2, True), ("7", 2.0, 1, True)]
+
+
+def test_storing_results_does_not_move_them(spark, tmp_path):
+    from markbook.sources import store
+
+    rows = spark.range(0, 30, 1, 3).selectExpr("id", "2016 as academic_year")
+    store.save_dataset(rows, spark.range(1), str(tmp_path))
+    assert len(list((tmp_path / "results" / "academic_year=2016").glob("*.parquet"))) == 3
+    assert store.read_dataset(spark, str(tmp_path)).results.count() == 30
