@@ -78,5 +78,7 @@ def test_a_backlog_of_small_files_is_one_batch(spark, tiny):
         run.awaitTermination()
     for rows in ("i/results", "c/partials", "q/rows"):
         assert [f for f in os.listdir(f"{out}/{rows}") if f.startswith("batch=")] == ["batch=0"]
+    # Partial sums carry short keys, not the texts of names and standards.
+    assert "string" not in dict(spark.read.parquet(f"{out}/c/partials").dtypes).values()
     landed = spark.read.parquet(f"{landing}/*.parquet").count()
     assert quarantine.clean(spark, out + "/q").count() + quarantine.quarantined(spark, out + "/q").count() == landed
