@@ -110,14 +110,10 @@ def year_over_year(student_scores: DataFrame) -> DataFrame:
                 .agg(F.count(F.lit(1)).alias("n"),
                      F.count_if(F.col("is_mastered")).alias("n_mastered"))
                 .withColumn("share", F.col("n_mastered") / F.col("n")))
-    prev = per_year.select(*[F.col(k).alias(f"_{k}") for k in keys],
-                           (F.col("academic_year") + 1).alias("_year"),
-                           F.col("share").alias("_prev"))
-    cond = [per_year[k].eqNullSafe(prev[f"_{k}"]) for k in keys] + [
-        per_year["academic_year"] == prev["_year"]]
-    return per_year.join(prev, cond, "left").select(
-        *keys, "academic_year", "n", "n_mastered", "share",
-        (F.col("share") - F.col("_prev")).alias("change"))
+    # One row per standard and year: the window holds a standard's years.
+    year_before = Window.partitionBy(*keys).orderBy("academic_year").rangeBetween(-1, -1)
+    return per_year.select(*keys, "academic_year", "n", "n_mastered", "share",
+                           (F.col("share") - F.max("share").over(year_before)).alias("change"))
 
 
 def students_needing_support(latest: DataFrame, roster: DataFrame, below: float = 60.0

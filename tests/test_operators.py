@@ -218,3 +218,15 @@ def test_storing_results_does_not_move_them(spark, tmp_path):
     store.save_dataset(rows, spark.range(1), str(tmp_path))
     assert len(list((tmp_path / "results" / "academic_year=2016").glob("*.parquet"))) == 3
     assert store.read_dataset(spark, str(tmp_path)).results.count() == 30
+
+
+def test_yearly_change_needs_one_pass(spark):
+    from markbook.operators import summaries
+
+    # Made-up scores; 2015 and 2017 have no year before them.
+    rows = spark.createDataFrame(
+        [("math", None, "A", y, m) for y, m in ((2015, True), (2015, False), (2017, True), (2018, False))],
+        "assm_subj string, assm_grade string, custom_code string, academic_year int, is_mastered boolean")
+    found = summaries.year_over_year(rows)
+    assert {r.academic_year: r.change for r in found.collect()} == {2015: None, 2017: None, 2018: -1.0}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
