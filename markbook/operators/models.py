@@ -18,7 +18,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from markbook.functions import is_mastered, pct, strict_sum
@@ -238,18 +238,22 @@ def unit_test_features(rows: DataFrame) -> DataFrame:
 
     Weeks without a score are left out, so the last week is the last one scored.
     """
-    score = pct(strict_sum(F.col("points")), strict_sum(F.col("points_possible")))
-    weekly = (rows.where(F.col("assm_type") == "FSA").groupBy(*UNIT_KEYS, "week_number")
-              .agg(score.alias("_score")).where(F.col("_score").isNotNull()))
-    feats = weekly.groupBy(*UNIT_KEYS).agg(
-        F.avg("_score").alias("fsa_score"), F.count(F.lit(1)).alias("n_weeks"),
-        F.coalesce(F.max_by("_score", "week_number"), F.avg("_score")).alias("last_week_score"),
-        F.min("_score").alias("lowest_week_score"))
-    unit = rows.where(F.col("assm_type") == "Unit").groupBy(*UNIT_KEYS).agg(score.alias("unit_score"))
-    unit = unit.select(*[F.col(c).alias(f"_{c}") for c in UNIT_KEYS], "unit_score")
-    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in UNIT_KEYS]
-    return (feats.join(unit, same, "left").select(*feats.columns, "unit_score")
-            .withColumn("unit_mastered", is_mastered(F.col("unit_score"))))
+    # Both kinds of test in one pass: first per week, then per unit.
+    weekly = rows.where(F.col("assm_type").isin("FSA", "Unit")).groupBy(*UNIT_KEYS, "assm_type", "week_number").agg(
+        strict_sum(F.col("points")).alias("_points"), strict_sum(F.col("points_possible")).alias("_possible"))
+    is_unit = F.col("assm_type") == "Unit"
+    score = F.when(~is_unit, pct(F.col("_points"), F.col("_possible")))
+
+    def of_unit(c: str) -> Column:
+        value = F.when(is_unit, F.col(c))
+        return F.when(F.count(value) == F.count_if(is_unit), F.sum(value))
+
+    return (weekly.withColumn("_score", score).groupBy(*UNIT_KEYS).agg(
+        F.avg("_score").alias("fsa_score"), F.count("_score").alias("n_weeks"),
+        F.coalesce(F.max_by("_score", F.when(F.col("_score").isNotNull(), F.col("week_number"))),
+                   F.avg("_score")).alias("last_week_score"),
+        F.min("_score").alias("lowest_week_score"), pct(of_unit("_points"), of_unit("_possible")).alias("unit_score"))
+            .where("n_weeks > 0").withColumn("unit_mastered", is_mastered(F.col("unit_score"))))
 
 
 FEATURES = ("fsa_score", "n_weeks", "last_week_score", "lowest_week_score")
@@ -263,6 +267,8 @@ def predict_unit_mastery(features: DataFrame, holdout_share: int = 5, salt: str
     from pyspark.ml.classification import LogisticRegression
     from pyspark.ml.feature import VectorAssembler
 
+    # Stored, because the fit and the prediction both read them.
+    features = Scratch(features.sparkSession, "unit_prediction").store(features, "features")
     data = features.withColumn("in_holdout", F.pmod(salted_hash(salt, "student_number"),
                                                 F.lit(holdout_share)) == 0)
     assembler = VectorAssembler(inputCols=list(FEATURES), outputCol="_features")
