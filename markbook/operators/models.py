@@ -1,10 +1,8 @@
 """Measurement and prediction models over mastery data, fitted as Spark jobs.
 
 * `fit_rasch`: a dichotomous Rasch model (ability per student, difficulty per
-  standard) by joint maximum likelihood. Each iteration is one join of the
-  responses with the current estimates and two aggregations; responses and
-  each iteration's estimates are written to the shared folder and read back,
-  so the lineage stays short and a lost executor costs one iteration at most.
+  standard) by joint maximum likelihood. Each student's responses are packed into
+  one row, so an iteration is one scan that moves no student between tasks.
 * `kmeans_profiles`: Lloyd's k-means on students' per-standard mastery, for
   every (grade, subject) group in the same plan. A student's profile lists the
   standards they were tested on, so groups may test different ones.
@@ -36,10 +34,44 @@ MAX_STEP = 1.0
 STEP_DAMPING = 0.5
 
 
+# Abilities follow from the difficulties of earlier iterations. After so many they are stored.
+STORE_EVERY = 8
+
+
 def _clip(c, lo: float, hi: float):
     return F.least(F.greatest(c, F.lit(lo)), F.lit(hi))
 
 
+def _damped(residual: np.ndarray, info: np.ndarray) -> np.ndarray:
+    return np.clip(STEP_DAMPING * residual / info, -MAX_STEP, MAX_STEP)
+
+
+class _Responses:
+    """The packed responses of a batch of students."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        lists = batch["_places"]
+        self.at, self.x = lists.flatten().to_numpy(), batch["_x"].flatten().to_numpy()
+        self.sizes = lists.value_lengths().to_numpy()
+        self.first = np.cumsum(self.sizes) - self.sizes
+
+    def fit(self, ability: np.ndarray, difficulty: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each response's residual and information."""
+        p = 1.0 / (1.0 + np.exp(difficulty[self.at] - np.repeat(ability, self.sizes)))
+        return self.x - p, p * (1.0 - p)
+
+    def moved(self, ability: np.ndarray, residual: np.ndarray, info: np.ndarray) -> np.ndarray:
+        step = _damped(np.add.reduceat(residual, self.first), np.add.reduceat(info, self.first))
+        return np.clip(ability + step, -MAX_LOGIT, MAX_LOGIT)
+
+    def after(self, ability: np.ndarray, past: list[tuple[np.ndarray, float]]) -> np.ndarray:
+        """Abilities after the iterations of `past`: the difficulties and the shift of each."""
+        for difficulty, shift in past:
+            ability = ability - shift
+            ability = self.moved(ability, *self.fit(ability, difficulty))
+        return ability
+
+
 def fit_rasch(responses: DataFrame, max_iter: int = 100, tol: float = 1e-2
               ) -> tuple[DataFrame, DataFrame]:
     """Fit abilities and difficulties to (student, item, x in {0, 1}) responses.
@@ -48,84 +80,101 @@ def fit_rasch(responses: DataFrame, max_iter: int = 100, tol: float = 1e-2
     successes per key. Difficulties are centred on zero. `converged` is false
     where the fit stopped at `max_iter` with measures still moving by `tol` or more.
 
-    Each iteration writes one table holding every estimate (students and
-    standards) and reads back three numbers: the mean difficulty, which centres
-    the next iteration, and the smallest and largest moves.
+    Only sums per item, which grow with the curriculum and not with the students, pass
+    from one iteration to the next.
     """
     spark = responses.sparkSession
     scratch = Scratch(spark, "rasch")
-    resp = scratch.store(responses.select("student", "item", F.col("x").cast("double")),
-                         "responses")
-    persons = resp.groupBy("student").agg(F.sum("x").alias("r"), F.count(F.lit(1)).alias("n"))
-    items = resp.groupBy("item").agg(F.sum("x").alias("s"), F.count(F.lit(1)).alias("n"))
-
-    def logit(k, n):
-        return F.log((F.col(k) + 0.5) / (F.col("n") - F.col(k) + 0.5))
-
-    start = persons.select("student", F.lit(None).cast("string").alias("item"),
-                           _clip(logit("r", "n"), -MAX_LOGIT, MAX_LOGIT).alias("value"),
-                           F.lit(0.0).alias("change")).unionByName(
-        items.select(F.lit(None).cast("long").alias("student"), "item",
-                     _clip(-logit("s", "n"), -MAX_LOGIT, MAX_LOGIT).alias("value"),
-                     F.lit(0.0).alias("change")))
-    state = scratch.store(start, "state-start")
-    # The model identifies differences of measures only, and simultaneous steps
-    # drift the common location. Every iteration therefore works on measures
-    # centred on the mean difficulty; the mean comes back with the convergence
-    # numbers, so centring costs no extra job.
-    shift = state.where(F.col("item").isNotNull()).agg(F.avg("value")).first()[0] or 0.0
-
-    def centred(kind: str, out: str) -> DataFrame:
-        return state.where(F.col(kind).isNotNull()).select(
-            kind, (F.col("value") - F.lit(shift)).alias(out))
-
-    converged = False
-    for i in range(max_iter):
-        theta = centred("student", "theta")
-        b = centred("item", "b")
-        p = 1.0 / (1.0 + F.exp(F.col("b") - F.col("theta")))
-        res = resp.join(theta, "student").join(b, "item").select(
-            "student", "item", (F.col("x") - p).alias("res"), (p * (1.0 - p)).alias("info"))
-        step = _clip(F.lit(STEP_DAMPING) * F.col("_res") / F.col("_info"), -MAX_STEP, MAX_STEP)
-        new_t = (theta.join(res.groupBy("student").agg(F.sum("res").alias("_res"),
-                                                       F.sum("info").alias("_info")), "student")
-                 .select("student", F.lit(None).cast("string").alias("item"),
-                         _clip(F.col("theta") + step, -MAX_LOGIT, MAX_LOGIT).alias("value"),
-                         F.col("theta").alias("_old"))
-                 .withColumn("change", F.col("value") - F.col("_old")).drop("_old"))
-        new_b = (b.join(res.groupBy("item").agg(F.sum("res").alias("_res"),
-                                                F.sum("info").alias("_info")), "item")
-                 .select(F.lit(None).cast("long").alias("student"), "item",
-                         _clip(F.col("b") - step, -MAX_LOGIT, MAX_LOGIT).alias("value"),
-                         F.col("b").alias("_old"))
-                 .withColumn("change", F.col("value") - F.col("_old")).drop("_old"))
-        state = scratch.store(new_t.unionByName(new_b), f"state-{i % 2}")
-        # Three numbers per iteration reach the driver: the new mean difficulty and
-        # the extreme moves. Net of the common shift, the largest move is
-        # max(highest - shift, shift - lowest); a student or standard with all or
-        # no mastery rests at the bound and stops moving.
-        mean_b, hi, lo = state.agg(F.avg(F.when(F.col("item").isNotNull(), F.col("value"))),
-                                   F.max("change"), F.min("change")).first()
-        shift = mean_b or 0.0
-        converged = hi is None or max(hi - shift, shift - lo) < tol
+    resp = scratch.store(responses.select("student", "item", F.col("x").cast("double")), "responses")
+    items = scratch.store(
+        resp.where("item is not null").groupBy("item").agg(F.sum("x").alias("s"), F.count(F.lit(1)).alias("n"))
+        .withColumn("_place", F.row_number().over(Window.orderBy("item")) - 1), "items")
+    given = F.when(F.col("_place").isNotNull(), F.struct("_place", "x"))
+    packed = (resp.where("student is not null").join(F.broadcast(items.select("item", "_place")), "item", "left")
+              .groupBy("student").agg(F.sum("x").alias("r"), F.count(F.lit(1)).alias("n"),
+                                      F.sort_array(F.collect_list(given)).alias("_given")).where(F.size("_given") > 0))
+    start = _clip(F.log((F.col("r") + 0.5) / (F.col("n") - F.col("r") + 0.5)), -MAX_LOGIT, MAX_LOGIT)
+    students = scratch.store(packed.select("student", "r", "n", start.alias("_ability"), F.col("_given._place").alias("_places"),
+                                           F.col("_given.x").alias("_x")), "students")
+
+    known = items.orderBy("_place").toArrow()
+    s, n = known["s"].to_numpy(), known["n"].to_numpy()
+    b = np.clip(-np.log((s + 0.5) / (n - s + 0.5)), -MAX_LOGIT, MAX_LOGIT)
+    # The model identifies differences of measures only, and simultaneous steps drift the
+    # common location. Every iteration therefore works on measures centred on the mean difficulty.
+    shift = float(b.mean()) if len(b) else 0.0
+    past, converged = [], not len(b)
+    for i in range(0 if converged else max_iter):
+        b = b - shift
+        residual, info, hi, lo = _item_sums(students, past, b, shift)
+        past = [*past, (b, shift)]
+        if len(past) == STORE_EVERY:
+            students, past = scratch.store(_moved_students(students, past), f"students-{i}"), []
+        new = np.clip(b - _damped(residual, info), -MAX_LOGIT, MAX_LOGIT)
+        hi, lo = max(hi, (new - b).max()), min(lo, (new - b).min())
+        b, shift = new, float(new.mean())
+        # Net of the common shift; a student or standard with all or no mastery rests
+        # at the bound and stops moving.
+        converged = bool(max(hi - shift, shift - lo) < tol)
         if converged:
             break
-    theta = centred("student", "theta")
-    b = centred("item", "b")
-    p = 1.0 / (1.0 + F.exp(F.col("b") - F.col("theta")))
-    info = resp.join(theta, "student").join(b, "item").select(
-        "student", "item", (p * (1.0 - p)).alias("info"))
-    se_p = info.groupBy("student").agg((1.0 / F.sqrt(F.sum("info"))).alias("std_error"))
-    se_i = info.groupBy("item").agg((1.0 / F.sqrt(F.sum("info"))).alias("std_error"))
-    out_p = (theta.join(se_p, "student").join(persons, "student")
-             .select("student", F.col("theta").alias("measure"), "std_error",
-                     F.col("n").alias("n_responses"), F.col("r").cast("long").alias("n_mastered"),
-                     F.lit(converged).alias("converged")))
-    out_i = (b.join(se_i, "item").join(items, "item")
-             .select("item", F.col("b").alias("measure"), "std_error",
-                     F.col("n").alias("n_responses"), F.col("s").cast("long").alias("n_mastered"),
-                     F.lit(converged).alias("converged")))
-    return out_p, out_i
+    b = b - shift
+    info = _item_sums(students, past, b, shift)[1] if len(b) else b
+
+    def measured(batches):
+        for batch in batches:
+            if batch.num_rows:
+                own = _Responses(batch)
+                ability = own.after(batch["_ability"].to_numpy(), past) - shift
+                error = 1.0 / np.sqrt(np.add.reduceat(own.fit(ability, b)[1], own.first))
+                yield pa.RecordBatch.from_pydict({
+                    "student": batch["student"], "measure": ability, "std_error": error, "n_responses": batch["n"],
+                    "n_mastered": batch["r"].cast(pa.int64())})
+
+    kind = dict(students.dtypes)["student"]
+    out_p = students.mapInArrow(
+        measured, f"student {kind}, measure double, std_error double, n_responses long, n_mastered long")
+    out_i = spark.createDataFrame(
+        list(zip(known["item"].to_pylist(), b.tolist(), (1.0 / np.sqrt(info)).tolist(), n.tolist(), map(int, s.tolist()))),
+        f"item {dict(items.dtypes)['item']}, measure double, std_error double, n_responses long, n_mastered long")
+    return out_p.withColumn("converged", F.lit(converged)), out_i.withColumn("converged", F.lit(converged))
+
+
+def _moved_students(students: DataFrame, past: list[tuple[np.ndarray, float]]) -> DataFrame:
+    def moved(batches):
+        for batch in batches:
+            if batch.num_rows:
+                ability = _Responses(batch).after(batch["_ability"].to_numpy(), past)
+                yield batch.set_column(batch.schema.get_field_index("_ability"), "_ability", pa.array(ability))
+
+    return students.mapInArrow(moved, students.schema)
+
+
+def _item_sums(students: DataFrame, past: list[tuple[np.ndarray, float]], difficulty: np.ndarray, shift: float
+               ) -> tuple[np.ndarray, np.ndarray, float, float]:
+    """Residuals and information summed per item, and the largest and smallest moves of the students."""
+    n = len(difficulty)
+
+    def sums(batches):
+        residual, info, hi, lo = np.zeros(n), np.zeros(n), -np.inf, np.inf
+        for batch in batches:
+            if batch.num_rows:
+                own = _Responses(batch)
+                ability = own.after(batch["_ability"].to_numpy(), past) - shift
+                each = own.fit(ability, difficulty)
+                move = own.moved(ability, *each) - ability
+                hi, lo = max(hi, move.max()), min(lo, move.min())
+                residual += np.bincount(own.at, each[0], n)
+                info += np.bincount(own.at, each[1], n)
+        yield pa.RecordBatch.from_pydict({"place": np.arange(n), "residual": residual, "info": info,
+                                          "hi": np.full(n, hi), "lo": np.full(n, lo)})
+
+    found = (students.select("_ability", "_places", "_x")
+             .mapInArrow(sums, "place long, residual double, info double, hi double, lo double").groupBy("place")
+             .agg(F.sum("residual").alias("residual"), F.sum("info").alias("info"), F.max("hi").alias("hi"), F.min("lo").alias("lo"))
+             .orderBy("place").toArrow())
+    residual, info, hi, lo = (found[c].to_numpy() for c in ("residual", "info", "hi", "lo"))
+    return residual, info, float(hi.max()), float(lo.min())
 
 
 def kmeans_profiles(profiles: DataFrame, group: list[str], k: int = 4, max_iter: int = 50,
