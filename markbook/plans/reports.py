@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from markbook.functions import band_order, is_mastered
 from markbook.operators import ordering, presentation, scores, summaries
-from markbook.operators.selection import (LABEL_KEYS, report_rows, require_rows, school_filter,
+from markbook.operators.selection import (LABEL_KEYS, assessment_texts, report_rows, require_rows, school_filter,
                                           standard_labels, week_number, with_labels)
 from markbook.plans.inputs import Tables
 from markbook.session import Scratch
@@ -171,24 +171,29 @@ def cohort_report(spark: SparkSession, base_dir: str, school: int | None = None,
     return cohort_report_from(_rows(spark, base_dir, school_filter(school, filters)), labels=_labels(spark, base_dir))
 
 
-def mastery_by_cohort(rows: DataFrame, cohort: str) -> DataFrame:
+def _named(keyed: DataFrame, spark: SparkSession, base_dir: str) -> DataFrame:
+    """Put the names that `name_key` stands for in its place: few, however many assessments there are."""
+    return keyed.join(F.broadcast(assessment_texts(Tables(spark, base_dir).assessments)), "name_key")
+
+
+def mastery_by_cohort(spark: SparkSession, base_dir: str, cohort: str) -> DataFrame:
     """Cohort mastery with a roster column (homeroom, grade) added to every key."""
-    keys = ("assm_name", "assm_week", "custom_code")
-    s = scores.student_standard_scores(rows, keys=keys, by=[cohort])
-    return scores.mastery_rollup(s, keys=keys, by=[cohort])
+    keys = ("name_key", "custom_code")
+    s = scores.student_standard_scores(_rows(spark, base_dir), keys=keys, by=[cohort])
+    return _named(scores.mastery_rollup(s, keys=keys, by=[cohort]), spark, base_dir).select(
+        "schoolid", cohort, "assm_name", "assm_week", "custom_code", "n_stus", "n_mastered", "pct_mastered", "avg_score")
 
 
 def mastery_by_homeroom(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mastery_by_cohort(_rows(spark, base_dir), "home_room")
+    return mastery_by_cohort(spark, base_dir, "home_room")
 
 
 def mastery_by_grade(spark: SparkSession, base_dir: str) -> DataFrame:
-    return mastery_by_cohort(_rows(spark, base_dir), "grade_level")
+    return mastery_by_cohort(spark, base_dir, "grade_level")
 
 
 def mastery_by_student_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    keys = ("assm_name", "assm_week", "assm_type", "custom_code")
-    s = scores.student_standard_scores(_rows(spark, base_dir), keys=keys)
-    return s.select("schoolid", "student_number", *keys, "points", "points_possible",
-                    F.col("percent_correct").alias("score"), "is_mastered",
-                    week_number(F.col("assm_week")).alias("week_number"))
+    s = scores.student_standard_scores(_rows(spark, base_dir), keys=("name_key", "custom_code"))
+    return _named(s, spark, base_dir).select(
+        "schoolid", "student_number", "assm_name", "assm_week", "assm_type", "custom_code", "points", "points_possible",
+        F.col("percent_correct").alias("score"), "is_mastered", week_number(F.col("assm_week")).alias("week_number"))
