@@ -124,3 +124,12 @@ def test_corrections_change_only_what_they_touch(spark, odd):
         for got, want in zip(sides, expected[key], strict=True):
             assert got[:3] == want[:3] and got[3] == (None if want[3] is None else pytest.approx(want[3]))
     assert cohort_changes(merged, batch, t.assessments, t.roster).count() == 0
+
+
+def test_reliability_computes_scores_once(spark):
+    # Made-up scores of two students on two standards.
+    scored = spark.createDataFrame([(1, s, c, p, 10.0) for s, c, p in ((1, "A", 9.0), (1, "B", 8.0), (2, "A", 3.0), (2, "B", 4.0))],
+                                   "assessment_id long, student_number long, custom_code string, points double, points_possible double")
+    found = measures.assessment_reliability(scored)
+    assert found.first().n_students == 2
+    assert "LogicalRDD" not in found._jdf.queryExecution().optimizedPlan().toString()

@@ -155,3 +155,21 @@ def test_kmeans_stores_students_once(spark):
     assert models.kmeans_profiles(df, ["assm_grade", "assm_subj"]).count() == 60
     (run,) = set(runs.glob("*")) - earlier
     assert {p.name for p in run.iterdir()} == {"x", "places", "students"}
+
+
+def test_unit_features_take_one_pass(spark):
+    rows = _unit_rows(spark, [(1, 2016, "5", "math", "u1", "FSA", 1, 7.0, 10.0)])
+    assert models.unit_test_features(rows)._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
+def test_rasch_stores_responses_once(spark):
+    # An iteration reads the packed students; none writes a table of estimates.
+    from pathlib import Path
+
+    from markbook.session import job_dir
+
+    runs = Path(job_dir(spark, "rasch").removeprefix("file:"))
+    earlier = set(runs.glob("*"))
+    models.fit_rasch(_responses(spark)[0], max_iter=3)
+    (run,) = set(runs.glob("*")) - earlier
+    assert {p.name for p in run.iterdir()} == {"responses", "items", "students"}

@@ -230,3 +230,25 @@ def test_yearly_change_needs_one_pass(spark):
     found = summaries.year_over_year(rows)
     assert {r.academic_year: r.change for r in found.collect()} == {2015: None, 2017: None, 2018: -1.0}
     assert found._jdf.queryExecution().optimizedPlan().toString().count("LogicalRDD") == 1
+
+
+def test_names_stay_out_of_student_scores(spark, tiny):
+    from markbook.plans import reports
+
+    for job in (reports.mastery_by_homeroom, reports.mastery_by_student_over_time):
+        plan = job(spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+        grouped = [line for line in plan.splitlines() if "Aggregate [" in line and "student_number" in line]
+        assert grouped and not any("assm_name" in line for line in grouped)
+
+
+def test_years_are_written_without_a_sort(spark, tmp_path, monkeypatch):
+    from markbook.sources import store
+
+    write, during = store._write, []
+    monkeypatch.setattr(store, "_write", lambda *a: (during.append(spark.conf.get(store.OPEN_FILES[0])), write(*a)))
+    before = spark.conf.get(store.OPEN_FILES[0])
+    rows = spark.createDataFrame([(i, y) for i, y in enumerate((2016, None, 2015, 2016))], "id long, academic_year int")
+    store.save_dataset(rows, rows, str(tmp_path))
+    assert during == [store.OPEN_FILES[1]] and spark.conf.get(store.OPEN_FILES[0]) == before
+    assert sorted(map(tuple, store.read_dataset(spark, str(tmp_path)).results.collect())) == sorted(
+        map(tuple, rows.collect()), key=lambda r: r[0])
