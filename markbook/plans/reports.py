@@ -27,6 +27,12 @@ def _rows(spark: SparkSession, base_dir: str, predicates: Iterable[Column | str]
     return report_rows(t.results, t.assessments, t.roster, predicates)
 
 
+def student_rows(spark: SparkSession, base_dir: str, predicates: Iterable[Column | str] = ()) -> DataFrame:
+    """The report rows for jobs that first group them by student, in tasks of bounded size."""
+    t = Tables(spark, base_dir)
+    return report_rows(t.results, t.assessments, t.roster, predicates, student_tasks=t.student_tasks)
+
+
 def _labels(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     t = Tables(spark, base_dir)
     return standard_labels(t.results, t.assessments)
@@ -34,7 +40,7 @@ def _labels(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def _labelled_scores(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each student's score on each standard, grouped by short keys and labelled at the end."""
-    return with_labels(scores.student_standard_scores(_rows(spark, base_dir), keys=LABEL_KEYS), _labels(spark, base_dir))
+    return with_labels(scores.student_standard_scores(student_rows(spark, base_dir), keys=LABEL_KEYS), _labels(spark, base_dir))
 
 
 def student_standard_scores(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -46,7 +52,7 @@ def student_standard_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def cohort_mastery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Students, students at mastery, rounded share and pooled score per standard."""
-    return labelled_rollup(_rows(spark, base_dir), _labels(spark, base_dir))
+    return labelled_rollup(student_rows(spark, base_dir), _labels(spark, base_dir))
 
 
 def labelled_rollup(rows: DataFrame, labels: tuple[DataFrame, DataFrame], by: Sequence[str] = ()) -> DataFrame:
@@ -168,7 +174,7 @@ def cohort_report(spark: SparkSession, base_dir: str, school: int | None = None,
 
     `filters` are conditions on result and roster columns.
     """
-    return cohort_report_from(_rows(spark, base_dir, school_filter(school, filters)), labels=_labels(spark, base_dir))
+    return cohort_report_from(student_rows(spark, base_dir, school_filter(school, filters)), labels=_labels(spark, base_dir))
 
 
 def _named(keyed: DataFrame, spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,7 +185,7 @@ def _named(keyed: DataFrame, spark: SparkSession, base_dir: str) -> DataFrame:
 def mastery_by_cohort(spark: SparkSession, base_dir: str, cohort: str) -> DataFrame:
     """Cohort mastery with a roster column (homeroom, grade) added to every key."""
     keys = ("name_key", "custom_code")
-    s = scores.student_standard_scores(_rows(spark, base_dir), keys=keys, by=[cohort])
+    s = scores.student_standard_scores(student_rows(spark, base_dir), keys=keys, by=[cohort])
     return _named(scores.mastery_rollup(s, keys=keys, by=[cohort]), spark, base_dir).select(
         "schoolid", cohort, "assm_name", "assm_week", "custom_code", "n_stus", "n_mastered", "pct_mastered", "avg_score")
 
@@ -193,7 +199,7 @@ def mastery_by_grade(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def mastery_by_student_over_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = scores.student_standard_scores(_rows(spark, base_dir), keys=("name_key", "custom_code"))
+    s = scores.student_standard_scores(student_rows(spark, base_dir), keys=("name_key", "custom_code"))
     return _named(s, spark, base_dir).select(
         "schoolid", "student_number", "assm_name", "assm_week", "assm_type", "custom_code", "points", "points_possible",
         F.col("percent_correct").alias("score"), "is_mastered", week_number(F.col("assm_week")).alias("week_number"))

@@ -252,3 +252,16 @@ def test_years_are_written_without_a_sort(spark, tmp_path, monkeypatch):
     assert during == [store.OPEN_FILES[1]] and spark.conf.get(store.OPEN_FILES[0]) == before
     assert sorted(map(tuple, store.read_dataset(spark, str(tmp_path)).results.collect())) == sorted(
         map(tuple, rows.collect()), key=lambda r: r[0])
+
+
+def test_many_results_are_dealt_out_by_student_once(spark, tiny, monkeypatch):
+    from markbook.plans import inputs, reports
+
+    before = reports.mastery_by_student_over_time(spark, tiny).collect()
+    monkeypatch.setattr(inputs, "RESULTS_PER_TASK", 100)
+    tasks = inputs.Tables(spark, tiny).student_tasks
+    assert tasks * 100 >= inputs.Tables(spark, tiny).results.count()
+    assert "RepartitionByExpression [student_number" in reports.mastery_by_student_over_time(
+        spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, reports.mastery_by_student_over_time(spark, tiny).collect())) == sorted(map(str, before))
+    assert reports.student_rows(spark, tiny).rdd.getNumPartitions() == tasks
