@@ -9,6 +9,7 @@ from markbook.operators import approx, presentation, quality, scores, summaries
 from markbook.operators.selection import LABEL_KEYS, report_rows
 from markbook.plans.dataset import select_active_year_from
 from markbook.plans.inputs import Tables
+from markbook.plans.reports import student_rows
 from markbook.session import job_dir
 from markbook.functions import whole_number
 
@@ -74,8 +75,7 @@ def standard_captions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def school_subject_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.school_subject_summary(summaries.student_standard_by_year(
-        _rows(spark, base_dir)))
+    return summaries.school_subject_summary(summaries.student_standard_by_year(student_rows(spark, base_dir)))
 
 
 def assessment_participation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -93,12 +93,12 @@ def hardest_standards_top10(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def score_band_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
-    s = scores.student_standard_scores(_rows(spark, base_dir), keys=(*LABEL_KEYS, "assm_name"))
+    s = scores.student_standard_scores(student_rows(spark, base_dir), keys=(*LABEL_KEYS, "assm_name"))
     return summaries.band_distribution(presentation.with_bands(s, "percent_correct"))
 
 
 def year_over_year_standard_mastery(spark: SparkSession, base_dir: str) -> DataFrame:
-    return summaries.year_over_year(summaries.student_standard_by_year(_rows(spark, base_dir)))
+    return summaries.year_over_year(summaries.student_standard_by_year(student_rows(spark, base_dir)))
 
 
 def students_needing_support(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -127,7 +127,7 @@ def approx_students_per_assessment(spark: SparkSession, base_dir: str) -> DataFr
 
 def approx_score_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     s = scores.student_standard_scores(
-        _rows(spark, base_dir).where(F.col("assm_type").isNotNull()),
+        student_rows(spark, base_dir).where(F.col("assm_type").isNotNull()),
         keys=(*LABEL_KEYS, "assm_subj", "assm_grade"))
     return approx.score_quantiles(s, ["assm_subj", "assm_grade"])
 

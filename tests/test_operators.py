@@ -265,3 +265,14 @@ def test_many_results_are_dealt_out_by_student_once(spark, tiny, monkeypatch):
         spark, tiny)._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(map(str, reports.mastery_by_student_over_time(spark, tiny).collect())) == sorted(map(str, before))
     assert reports.student_rows(spark, tiny).rdd.getNumPartitions() == tasks
+
+
+def test_subject_summary_groups_in_the_tasks_it_is_dealt(spark, tiny, monkeypatch):
+    from markbook.plans import inputs, stewardship
+
+    before = stewardship.school_subject_summary(spark, tiny).collect()
+    monkeypatch.setattr(inputs, "RESULTS_PER_TASK", 100)
+    summary = stewardship.school_subject_summary(spark, tiny)
+    assert "RepartitionByExpression [student_number" in summary._jdf.queryExecution().optimizedPlan().toString()
+    rounded = lambda rows: sorted(str([round(v, 9) if isinstance(v, float) else v for v in r]) for r in rows)
+    assert rounded(summary.collect()) == rounded(before)
