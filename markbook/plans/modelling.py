@@ -10,6 +10,7 @@ from markbook.functions import is_mastered, pct, strict_sum
 from markbook.operators import models
 from markbook.operators.selection import report_rows
 from markbook.plans.inputs import Tables
+from markbook.plans.reports import student_rows
 
 
 def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -20,7 +21,7 @@ def _rows(spark: SparkSession, base_dir: str) -> DataFrame:
 def rasch_standard_difficulty(spark: SparkSession, base_dir: str) -> DataFrame:
     """Difficulty per standard and ability per student from a Rasch model of
     pooled mastery (score at or above 80) of each student on each standard."""
-    pooled = (_rows(spark, base_dir).groupBy("student_number", "custom_code")
+    pooled = (student_rows(spark, base_dir).groupBy("student_number", "custom_code")
               .agg(pct(strict_sum(F.col("points")), strict_sum(F.col("points_possible")))
                    .alias("_score"))
               .where(F.col("_score").isNotNull())
@@ -36,7 +37,7 @@ def rasch_standard_difficulty(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def student_profile_clusters(spark: SparkSession, base_dir: str, k: int = 4) -> DataFrame:
     """Students grouped by their pattern of standard mastery within each grade and subject."""
-    rows = _rows(spark, base_dir).where(F.col("assm_type").isNotNull())
+    rows = student_rows(spark, base_dir).where(F.col("assm_type").isNotNull())
     per_assessment = (rows.groupBy("assm_grade", "assm_subj", "student_number", "custom_code",
                                    "assessment_id")
                       .agg(pct(strict_sum(F.col("points")), strict_sum(F.col("points_possible")))
@@ -52,7 +53,7 @@ def student_profile_clusters(spark: SparkSession, base_dir: str, k: int = 4) ->
 
 def predict_unit_mastery(spark: SparkSession, base_dir: str) -> DataFrame:
     """Probability that each student masters a unit's test, from that unit's weekly scores."""
-    return models.predict_unit_mastery(models.unit_test_features(_rows(spark, base_dir)))
+    return models.predict_unit_mastery(models.unit_test_features(student_rows(spark, base_dir)))
 
 
 def standard_mastery_trend_forecast(spark: SparkSession, base_dir: str) -> DataFrame:

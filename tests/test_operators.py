@@ -276,3 +276,14 @@ def test_subject_summary_groups_in_the_tasks_it_is_dealt(spark, tiny, monkeypatc
     assert "RepartitionByExpression [student_number" in summary._jdf.queryExecution().optimizedPlan().toString()
     rounded = lambda rows: sorted(str([round(v, 9) if isinstance(v, float) else v for v in r]) for r in rows)
     assert rounded(summary.collect()) == rounded(before)
+
+
+def test_profiles_are_grouped_in_the_tasks_they_are_dealt(spark, tiny, monkeypatch):
+    from markbook.plans import inputs, modelling
+
+    monkeypatch.setattr(modelling.models, "kmeans_profiles", lambda profiles, *_, **__: profiles)
+    before = modelling.student_profile_clusters(spark, tiny).collect()
+    monkeypatch.setattr(inputs, "RESULTS_PER_TASK", 100)
+    profiles = modelling.student_profile_clusters(spark, tiny)
+    assert "RepartitionByExpression [student_number" in profiles._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(map(str, profiles.collect())) == sorted(map(str, before))
