@@ -37,3 +37,23 @@ def merge_results(results: DataFrame, batch: DataFrame) -> DataFrame:
     keyed = lambda df: df.withColumn(STUDENT, student_key(F.col("local_student_id")))
     replaced = keyed(batch).select(*RESULT_KEY).distinct()
     return keyed(results).join(replaced, [*RESULT_KEY], "left_anti").drop(STUDENT).unionByName(batch)
+
+
+# Keys leave a mark in one of so many places, 64 to a number: at most a million numbers, however large the batch.
+PLACES = 1 << 26
+
+
+def merge_wide_results(results: DataFrame, batch: DataFrame) -> DataFrame:
+    """`merge_results` for stored rows with long texts, which are cheaper to read twice than to move.
+
+    Only rows whose key shares its place with a key of the batch are compared with the batch; the others stay
+    where they are.
+    """
+    student = student_key(F.col("local_student_id"))
+    place = F.pmod(F.xxhash64("assessment_id", student, "custom_code"), F.lit(PLACES))
+    number, bit = F.shiftright(place, 6).alias("_number"), F.pmod(place, F.lit(64)).cast("int").alias("_bit")
+    marks = batch.select(number, bit).groupBy("_number").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_marks"))
+    shares = F.coalesce(F.getbit("_marks", "_bit") == 1, F.lit(False))
+    marked = results.select("*", number, bit).join(F.broadcast(marks), "_number", "left")
+    near, apart = (marked.where(rows).select(*results.columns) for rows in (shares, ~shares))
+    return apart.unionByName(merge_results(near, batch))

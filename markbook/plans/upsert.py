@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from markbook.operators import scores
-from markbook.operators.corrections import latest_corrections, merge_results
+from markbook.operators.corrections import latest_corrections, merge_results, merge_wide_results
 from markbook.operators.selection import (LABEL_KEYS, decode_assessments, report_rows, standard_labels,
                                           with_labels, with_standard_key)
 from markbook.plans.dataset import LOADED_COLUMNS, joined_results
@@ -32,7 +32,7 @@ def merge_into_store(spark: SparkSession, path: str, batch: DataFrame) -> DataFr
     years = [r[0] for r in batch.select(store.YEAR).distinct().collect()]
     stored = store.read_dataset(spark, path).results
     touched = F.coalesce(F.col(store.YEAR).isin([y for y in years if y is not None]), F.lit(None in years))
-    store.replace_years(merge_results(stored.where(touched), batch.select(*stored.columns)), path)
+    store.replace_years(merge_wide_results(stored.where(touched), batch.select(*stored.columns)), path)
     return store.read_dataset(spark, path).results.select(*LOADED_COLUMNS)
 
 

@@ -287,3 +287,23 @@ def test_profiles_are_grouped_in_the_tasks_they_are_dealt(spark, tiny, monkeypat
     profiles = modelling.student_profile_clusters(spark, tiny)
     assert "RepartitionByExpression [student_number" in profiles._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(map(str, profiles.collect())) == sorted(map(str, before))
+
+
+def test_merging_wide_rows_compares_only_those_near_the_batch(spark, monkeypatch):
+    from markbook.operators import corrections
+
+    # Made-up results: keys may repeat or be NULL, and a student may be written with a decimal.
+    schema = "assessment_id long, local_student_id string, custom_code string, points double"
+    rows = [(i % 7, str(i % 50), "AB"[i % 2], float(i)) for i in range(400)]
+    rows += [(None, "3", "A", -1.0), (1, None, "A", -2.0), (1, "x", "A", -3.0), (1, "8.0", None, -4.0)]
+    new = [(1, "8.0", "A", 1000.0), (1, "8", "A", 1001.0), (1, "x", "A", 1002.0), (None, "3", "A", 1003.0), (2, "9", "B", 1004.0)]
+    results, batch = spark.createDataFrame(rows, schema), spark.createDataFrame(new, schema)
+    expected = sorted(map(str, corrections.merge_results(results, batch).select(*results.columns).collect()))
+    assert 0 < len(rows) + len(new) - len(expected) < 20
+
+    compared, merge = [], corrections.merge_results
+    monkeypatch.setattr(corrections, "merge_results", lambda near, b: (compared.append(near.count()), merge(near, b))[1])
+    for places in (corrections.PLACES, 64, 1):
+        monkeypatch.setattr(corrections, "PLACES", places)
+        assert sorted(map(str, corrections.merge_wide_results(results, batch).collect())) == expected
+    assert compared[0] < 30 and compared[2] == len(rows)
